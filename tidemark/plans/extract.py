@@ -40,19 +40,23 @@ class ExportResult:
 
 
 def table_plan(source: Source, group_name: str, n_due: int, progress: DataFrame | None,
-               max_windows: int | None) -> DataFrame:
+               max_windows: int | None, only_progress: bool = False) -> DataFrame:
     """Per table: ``first_window``, ``last_window`` and ``base_offset`` of this run.
 
     ``progress`` has ``table_name, group_name, next_window_id, end_offset``; tables without a
-    record start at window 0 with base offset -1.
+    record start at window 0 with base offset -1. With ``only_progress`` only tables that have
+    stored progress take part.
     """
     tables = (source.rows.select(source.name_col().alias("table_name")).distinct()
               .withColumn("group_name", F.lit(group_name)))
     if progress is not None:
         prog = progress.where(F.col("group_name") == group_name).select(
             *KEY, "next_window_id", "end_offset")
-        tables = (tables.unionByName(prog.select(*KEY)).distinct()
-                  .join(prog, KEY, "left"))
+        if only_progress:
+            tables = prog
+        else:
+            tables = (tables.unionByName(prog.select(*KEY)).distinct()
+                      .join(prog, KEY, "left"))
     else:
         tables = (tables.withColumn("next_window_id", F.lit(None).cast("long"))
                   .withColumn("end_offset", F.lit(None).cast("long")))
@@ -65,7 +69,8 @@ def table_plan(source: Source, group_name: str, n_due: int, progress: DataFrame
 
 
 def window_messages(source: Source, grid: WindowGrid, group_name: str, plan: DataFrame | None,
-                    first: int, last: int, bounds_cols: bool = False) -> DataFrame:
+                    first: int, last: int, bounds_cols: bool = False,
+                    carry: tuple[str, ...] = ()) -> DataFrame:
     """(row, window) pairs of the run with ``table_name, group_name, window_id`` and payload."""
     rows = source.rows
     check_unique_columns(rows)
@@ -85,24 +90,44 @@ def window_messages(source: Source, grid: WindowGrid, group_name: str, plan: Dat
     keep += [F.col(f"`{k}`").alias(f"_key{i}") for i, k in enumerate(source.key_cols)]
     if bounds_cols:
         keep += ["window_start", "window_end"]
+    keep += [F.col(f"`{c}`").alias(c) for c in carry]
     return framed.select(*keep, "values")
 
 
 def export(source: Source, grid: WindowGrid, as_of, group_name: str, *,
-           progress: DataFrame | None = None, max_windows: int | None = None) -> ExportResult:
-    """Messages and ledger for every due window not yet recorded, for each source table."""
+           progress: DataFrame | None = None, max_windows: int | None = None,
+           only_progress: bool = False, carry: tuple[str, ...] = ()) -> ExportResult:
+    """Messages and ledger for every due window not yet recorded, for each source table.
+
+    ``carry`` names source columns kept next to each message (they are also in its payload).
+    """
     n_due = grid.due_windows(as_of)
-    plan = table_plan(source, group_name, n_due, progress, max_windows).persist()
+    plan = table_plan(source, group_name, n_due, progress, max_windows, only_progress).persist()
     if progress is None:
         first, last = 0, (n_due - 1 if max_windows is None else min(n_due, max_windows) - 1)
-        msgs = window_messages(source, grid, group_name, None, first, last)
+        msgs = window_messages(source, grid, group_name, None, first, last, carry=carry)
     else:
         span = plan.agg(F.min("first_window"), F.max("last_window")).first()
         first = int(span[0]) if span[0] is not None else 0
         last = int(span[1]) if span[1] is not None else -1
-        msgs = window_messages(source, grid, group_name, plan, first, last)
+        msgs = window_messages(source, grid, group_name, plan, first, last, carry=carry)
     order = ["_ts"] + [f"_key{i}" for i in range(len(source.key_cols))] + ["values"]
     numbered = number_messages(msgs, KEY + ["window_id"], order, "values")
     ledger = build_ledger(window_ranges(plan), numbered.window_counts(), grid).persist()
-    messages = numbered.with_offsets(ledger).select(*MESSAGE_COLUMNS)
+    messages = numbered.with_offsets(ledger).select(*MESSAGE_COLUMNS, *carry)
     return ExportResult(messages, ledger, numbered, n_due)
+
+
+def window_counts(source: Source, grid: WindowGrid, first: int, last: int) -> DataFrame:
+    """Messages per (table, window) for windows ``first .. last``: no encoding and no sort."""
+    named = source.rows.select(source.name_col().alias("table_name"), F.col(f"`{source.time_col}`"))
+    framed = assign_windows(named, source.time_col, grid, first, last, bounds_cols=False)
+    return framed.groupBy("table_name", "window_id").agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def ledger_only(source: Source, grid: WindowGrid, as_of, group_name: str) -> DataFrame:
+    """The ledger a fresh run would write, from per-window counts alone (empty windows included)."""
+    n_due = grid.due_windows(as_of)
+    plan = table_plan(source, group_name, n_due, None, None)
+    counts = window_counts(source, grid, 0, n_due - 1).withColumn("group_name", F.lit(group_name))
+    return build_ledger(window_ranges(plan), counts, grid)

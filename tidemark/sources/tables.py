@@ -46,3 +46,16 @@ def split_key_columns(text: str | None) -> tuple[str, ...]:
     if text is None:
         return ()
     return tuple(k.strip() for k in str(text).split(",") if k.strip())
+
+
+def time_range_scan(rows: DataFrame, time_col: str, lo_ms: int, hi_ms: int) -> DataFrame:
+    """Rows with ``lo <= time <= hi``; bounds are epoch milliseconds cut down to whole seconds.
+
+    Both ends are included and a NULL time never matches. The bounds are typed literals, so the
+    filter reaches the scan (Parquet row-group statistics, or the ``WHERE`` of a JDBC query).
+    """
+    from tidemark.functions.grid import from_micros, start_from_epoch_ms
+    from tidemark.operators.windows import time_filter
+    lo = from_micros(start_from_epoch_ms(lo_ms))
+    hi = from_micros(start_from_epoch_ms(hi_ms))
+    return time_filter(rows, time_col, lo, hi)
