@@ -111,7 +111,17 @@ def export(source: Source, grid: WindowGrid, as_of, group_name: str, *,
         first = int(span[0]) if span[0] is not None else 0
         last = int(span[1]) if span[1] is not None else -1
         msgs = window_messages(source, grid, group_name, plan, first, last, carry=carry)
-    order = ["_ts"] + [f"_key{i}" for i in range(len(source.key_cols))] + ["values"]
+    return number_and_record(msgs, plan, grid, len(source.key_cols), n_due, carry)
+
+
+def number_and_record(msgs: DataFrame, plan: DataFrame, grid: WindowGrid, n_keys: int, n_due: int,
+                      carry: tuple[str, ...] = ()) -> ExportResult:
+    """Number windowed messages and build the ledger of the windows in ``plan``.
+
+    ``msgs`` has ``table_name, group_name, window_id, _ts, _key0.., values`` (and ``carry``);
+    ``plan`` has per table the ``first_window``, ``last_window`` and ``base_offset``.
+    """
+    order = ["_ts"] + [f"_key{i}" for i in range(n_keys)] + ["values"]
     numbered = number_messages(msgs, KEY + ["window_id"], order, "values")
     ledger = build_ledger(window_ranges(plan), numbered.window_counts(), grid).persist()
     messages = numbered.with_offsets(ledger).select(*MESSAGE_COLUMNS, *carry)
