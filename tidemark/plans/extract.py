@@ -37,18 +37,21 @@ class ExportResult:
     ledger: DataFrame
     numbered: Numbered
     due_windows: int
+    windows: tuple[int, int] | None = None
 
 
 def table_plan(source: Source, group_name: str, n_due: int, progress: DataFrame | None,
-               max_windows: int | None, only_progress: bool = False) -> DataFrame:
+               max_windows: int | None, only_progress: bool = False,
+               tables: DataFrame | None = None) -> DataFrame:
     """Per table: ``first_window``, ``last_window`` and ``base_offset`` of this run.
 
     ``progress`` has ``table_name, group_name, next_window_id, end_offset``; tables without a
     record start at window 0 with base offset -1. With ``only_progress`` only tables that have
     stored progress take part.
     """
-    tables = (source.rows.select(source.name_col().alias("table_name")).distinct()
-              .withColumn("group_name", F.lit(group_name)))
+    if tables is None:
+        tables = source.rows.select(source.name_col().alias("table_name")).distinct()
+    tables = tables.select("table_name").withColumn("group_name", F.lit(group_name))
     if progress is not None:
         prog = progress.where(F.col("group_name") == group_name).select(
             *KEY, "next_window_id", "end_offset")
@@ -96,22 +99,30 @@ def window_messages(source: Source, grid: WindowGrid, group_name: str, plan: Dat
 
 def export(source: Source, grid: WindowGrid, as_of, group_name: str, *,
            progress: DataFrame | None = None, max_windows: int | None = None,
-           only_progress: bool = False, carry: tuple[str, ...] = ()) -> ExportResult:
+           only_progress: bool = False, carry: tuple[str, ...] = (),
+           tables: DataFrame | None = None) -> ExportResult:
     """Messages and ledger for every due window not yet recorded, for each source table.
 
     ``carry`` names source columns kept next to each message (they are also in its payload).
+    ``tables`` lists the source tables (``table_name``) when the caller already knows them.
+    When every table continues from the same window, rows are windowed with literal bounds;
+    otherwise each row takes its table's range from a (size-checked) broadcast of the plan.
     """
     n_due = grid.due_windows(as_of)
-    plan = table_plan(source, group_name, n_due, progress, max_windows, only_progress).persist()
+    plan = table_plan(source, group_name, n_due, progress, max_windows, only_progress, tables).persist()
     if progress is None:
         first, last = 0, (n_due - 1 if max_windows is None else min(n_due, max_windows) - 1)
         msgs = window_messages(source, grid, group_name, None, first, last, carry=carry)
     else:
-        span = plan.agg(F.min("first_window"), F.max("last_window")).first()
+        span = plan.agg(F.min("first_window"), F.max("last_window"),
+                        F.max("first_window"), F.min("last_window")).first()
         first = int(span[0]) if span[0] is not None else 0
         last = int(span[1]) if span[1] is not None else -1
-        msgs = window_messages(source, grid, group_name, plan, first, last, carry=carry)
-    return number_and_record(msgs, plan, grid, len(source.key_cols), n_due, carry)
+        lockstep = span[0] is not None and span[0] == span[2] and span[1] == span[3]
+        msgs = window_messages(source, grid, group_name, None if lockstep else plan, first, last, carry=carry)
+    result = number_and_record(msgs, plan, grid, len(source.key_cols), n_due, carry)
+    result.windows = (first, last)
+    return result
 
 
 def number_and_record(msgs: DataFrame, plan: DataFrame, grid: WindowGrid, n_keys: int, n_due: int,

@@ -254,30 +254,35 @@ def replay_verification(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def capped_catch_up(spark: SparkSession, data_dir: str, state_dir: str | None = None,
                     windows_per_run: int = 24) -> DataFrame:
-    """Catch up a backlog in runs of at most ``windows_per_run`` windows until none is left."""
-    store = ProgressStore(spark, state_dir or fresh_state_dir(spark, "catchup"))
+    """Catch up a backlog in runs of at most ``windows_per_run`` windows until none is left.
+
+    Each run continues from the stored ledger, appends its ledger records, delivers its messages
+    and then appends its commits. Returns per table and run the first and last window and the
+    number of messages.
+    """
+    root = state_dir or fresh_state_dir(spark, "catchup")
+    store = ProgressStore(spark, root)
     source = fleet_source(payments(spark, data_dir))
-    summaries = []
+    tables = source.rows.select(source.name_col().alias("table_name")).distinct().persist()
     run_no = 0
     while True:
         progress = store.resume_points() if run_no else None
-        run = export(source, EXPORT_GRID, AS_OF, "export", progress=progress, max_windows=windows_per_run)
-        ledger = run.ledger.persist()
-        if ledger.isEmpty():
+        run = export(source, EXPORT_GRID, AS_OF, "export", progress=progress,
+                     max_windows=windows_per_run, tables=tables)
+        if run.windows[0] > run.windows[1]:
             break
-        store.append_ledger(ledger)
-        run.messages.count()  # delivery of the run happens here in a real deployment
-        store.append_commits(ledger.groupBy(*KEY).agg(F.max("end_offset").alias("committed_offset")))
-        summaries.append(ledger.groupBy("table_name").agg(
-            F.min("window_id").alias("first_window"), F.max("window_id").alias("last_window"),
-            F.sum("row_count").cast("long").alias("messages"))
-            .withColumn("run", F.lit(run_no).cast("long")).persist())
-        summaries[-1].count()
+        store.append_ledger(run.ledger)
+        run.messages.write.mode("append").partitionBy("table_name").parquet(f"{root}/delivered")
+        store.append_commits(run.ledger.groupBy(*KEY).agg(F.max("end_offset").alias("committed_offset")))
         run_no += 1
-    out = summaries[0]
-    for s in summaries[1:]:
-        out = out.unionByName(s)
-    return out.select("table_name", "run", "first_window", "last_window", "messages")
+    led = store.ledger()
+    first = led.groupBy("table_name").agg(F.min("window_id").alias("_w0"))
+    runs = (led.join(first, "table_name")
+            .withColumn("run", F.call_function("div", F.col("window_id") - F.col("_w0"), F.lit(windows_per_run))))
+    return runs.groupBy("table_name", "run").agg(
+        F.min("window_id").alias("first_window"), F.max("window_id").alias("last_window"),
+        F.sum("row_count").cast("long").alias("messages")).select(
+        "table_name", F.col("run").cast("long"), "first_window", "last_window", "messages")
 
 
 # ---- per-window statistics --------------------------------------------------------------------

@@ -88,7 +88,7 @@ class ProgressStore:
         pos = committed_positions(stored)
         seq = stored.groupBy(*KEY).agg(F.max("commit_seq").alias("_seq"))
         new = (delivered.groupBy(*KEY).agg(F.max("committed_offset").alias("committed_offset"))
-               .join(pos, KEY, "left").join(seq, KEY, "left"))
+               .join(pos, KEY, "left").join(seq, KEY, "left")).persist()
         bad = new.where(F.col("committed_offset") < F.col("committed")).limit(5).collect()
         if bad:
             raise ValueError("commit below the stored position for "
@@ -98,6 +98,7 @@ class ProgressStore:
             F.coalesce(F.col("committed"), F.lit(-1)).cast("long").alias("batch_start_offset"),
             F.col("committed_offset").cast("long"), F.current_timestamp().alias("committed_at"))
         self._write(out, self.commits_path)
+        new.unpersist()
 
     def _write(self, df: DataFrame, path: str) -> None:
         df.write.mode("append").partitionBy(*KEY).parquet(path)
