@@ -47,14 +47,14 @@ def _pairs(g: dict, table: str = "payments", t: str = "created_at", extra: str =
            f"FROM {table} p JOIN ({win}) w ON {on}"
 
 
-def _messages(g: dict) -> str:
+def _messages(g: dict, table: str = "payments") -> str:
     """Messages of one group over the fleet: (row, due window) pairs numbered per table."""
     return (
         "SELECT table_name, '{grp}' AS group_name, "
         "row_number() OVER (PARTITION BY table_name ORDER BY window_id, created_at, payment_id, \"values\") - 1 "
         "AS \"offset\", window_id, \"values\" FROM ("
         f"SELECT source_db || '.dbo.payments' AS table_name, window_id, created_at, payment_id, {PAYMENT_JSON} AS \"values\" "
-        f"FROM ({_pairs(g)}))"
+        f"FROM ({_pairs(g, table)}))"
     ).replace("{grp}", g["group"]).replace("{{", "{").replace("}}", "}")
 
 
@@ -256,7 +256,96 @@ STREAM_LATE_ROW_SIDE_OUTPUT = (
     "SELECT source_db || '.dbo.payments' AS table_name, window_id, payment_id, created_at, inserted_at "
     f"FROM ({_pairs(EXPORT)}) WHERE inserted_at > window_end + INTERVAL 5 MINUTE")
 
+# ---- stored progress continued: replay of uncommitted windows and new windows -----------------
+_AT_06 = {"export": dict(EXPORT, N=749), "audit": dict(AUDIT, N=580), "sampler": dict(SAMPLER, N=750)}
+
+
+def _current(groups: list[str]) -> str:
+    """Current messages of the groups' windows (at the later clock), unnumbered."""
+    parts = []
+    for g in groups:
+        grid = _AT_06[g]
+        parts.append(f"SELECT source_db || '.dbo.payments' AS table_name, '{g}' AS group_name, window_id, "
+                     f"created_at, payment_id, {PAYMENT_JSON.replace('{{', '{').replace('}}', '}')} AS \"values\" "
+                     f"FROM ({_pairs(grid)})")
+    return " UNION ALL ".join(parts)
+
+
+def _replayed(groups: list[str]) -> str:
+    names = ", ".join(f"'{g}'" for g in groups)
+    return (
+        f"WITH l AS (SELECT DISTINCT * FROM offset_ledger WHERE group_name IN ({names})), "
+        f"c AS ({_current(groups)}), "
+        "pos AS (SELECT table_name, group_name, max(committed_offset) AS committed FROM commit_log GROUP BY ALL), "
+        "pend AS (SELECT l.*, coalesce(pos.committed, -1) AS committed FROM l LEFT JOIN pos USING (table_name, group_name) "
+        "WHERE l.end_offset > coalesce(pos.committed, -1)), "
+        "cnt AS (SELECT table_name, group_name, window_id, count(*) AS n FROM c GROUP BY ALL), "
+        "ok AS (SELECT pend.* FROM pend LEFT JOIN cnt USING (table_name, group_name, window_id) "
+        "WHERE coalesce(cnt.n, 0) = pend.row_count) "
+        "SELECT table_name, group_name, \"offset\", window_id, \"values\" FROM ("
+        "SELECT c.table_name, c.group_name, ok.start_offset + row_number() OVER (PARTITION BY c.table_name, "
+        "c.group_name, c.window_id ORDER BY c.created_at, c.payment_id, c.\"values\") AS \"offset\", c.window_id, "
+        "c.\"values\", ok.committed FROM c JOIN ok USING (table_name, group_name, window_id)) WHERE \"offset\" > committed")
+
+
+def _new_windows(groups: list[str]) -> str:
+    return (
+        f"WITH c AS ({_current(groups)}), "
+        "r AS (SELECT table_name, group_name, max(window_id) AS w, arg_max(end_offset, window_id) AS e "
+        "FROM offset_ledger GROUP BY ALL) "
+        "SELECT c.table_name, c.group_name, r.e + row_number() OVER (PARTITION BY c.table_name, c.group_name "
+        "ORDER BY c.window_id, c.created_at, c.payment_id, c.\"values\") AS \"offset\", c.window_id, c.\"values\" "
+        "FROM c JOIN r USING (table_name, group_name) WHERE c.window_id > r.w")
+
+
+_GROUPS = ["export", "audit", "sampler"]
+REPLAY_OFFSETS = _replayed(["export"])
+CRASH_RECOVERY = _replayed(_GROUPS)
+RESUME_EXTRACT = _new_windows(_GROUPS)
+INCREMENTAL_EXTRACT = f"{CRASH_RECOVERY} UNION ALL {RESUME_EXTRACT}".replace(
+    f"{CRASH_RECOVERY} UNION ALL", f"SELECT * FROM ({CRASH_RECOVERY}) UNION ALL SELECT * FROM (", 1) + ")"
+LEDGER_UPSERT = (
+    "WITH s AS (SELECT DISTINCT table_name, group_name, window_id, window_start, window_end, start_offset, "
+    f"end_offset, row_count FROM offset_ledger), n AS ({WINDOW_LEDGER}) "
+    "SELECT * FROM s UNION ALL SELECT n.* FROM n WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.table_name = n.table_name "
+    "AND s.group_name = n.group_name AND s.window_id = n.window_id)")
+_HELD = _messages(EXPORT, "(SELECT * FROM payments WHERE inserted_at <= TIMESTAMPTZ '2026-10-10 00:00:00+00')")
+MERGE_FIRST_WINS = (
+    f"WITH h AS ({_HELD}), r AS (SELECT * FROM ({EXPORT_MESSAGES}) WHERE window_id <= 300) "
+    "SELECT * FROM h UNION ALL SELECT r.* FROM r WHERE NOT EXISTS "
+    "(SELECT 1 FROM h WHERE h.table_name = r.table_name AND h.\"offset\" = r.\"offset\")")
+ARRIVAL_LAG_PROFILE = (
+    "WITH x AS (SELECT source_db, (epoch_us(inserted_at) - epoch_us(created_at)) / 1e6 AS lag FROM payments "
+    "WHERE created_at IS NOT NULL), r AS (SELECT source_db, lag, row_number() OVER (PARTITION BY source_db ORDER BY lag) AS rn, "
+    "count(*) OVER (PARTITION BY source_db) AS n FROM x) "
+    "SELECT source_db, any_value(n) AS rows, min(lag) FILTER (WHERE rn * 2 >= n) AS p50_lag_s, "
+    "min(lag) FILTER (WHERE rn * 100 >= 99 * n) AS p99_lag_s, max(lag) AS max_lag_s, "
+    "avg(CASE WHEN lag > 300 THEN 1.0 ELSE 0.0 END) AS late_share FROM r GROUP BY ALL")
+GRID_CONSISTENCY_CHECK = (
+    "WITH l AS (SELECT DISTINCT table_name, group_name, window_id, window_start, window_end FROM offset_ledger), "
+    "s AS (SELECT *, (epoch_us(window_end) - epoch_us(window_start)) / 1e6 AS sz, "
+    "(epoch_us(window_start) - lag(epoch_us(window_start)) OVER w) / 1e6 / (window_id - lag(window_id) OVER w) AS jp "
+    "FROM l WINDOW w AS (PARTITION BY table_name, group_name ORDER BY window_id)), "
+    "g AS (SELECT table_name, group_name, count(DISTINCT sz) AS ns, min(sz) AS sz, count(DISTINCT jp) AS nj, "
+    "min(jp) AS jp FROM s GROUP BY ALL), "
+    "st AS (SELECT s.table_name, s.group_name, count(DISTINCT epoch_us(s.window_start) - s.window_id * CAST(g.jp * 1e6 AS BIGINT)) AS nst, "
+    "min(epoch_us(s.window_start) - s.window_id * CAST(g.jp * 1e6 AS BIGINT)) AS st FROM s JOIN g USING (table_name, group_name) "
+    "WHERE g.nj = 1 GROUP BY ALL) "
+    "SELECT table_name, group_name, CASE WHEN ns = 1 AND sz = floor(sz) THEN sz::BIGINT END AS size_s, "
+    "CASE WHEN nj = 1 AND jp = floor(jp) THEN jp::BIGINT END AS jump_s, "
+    "CASE WHEN nj = 1 AND jp = floor(jp) AND nst = 1 THEN make_timestamptz(st) END AS start, "
+    "(ns = 1 AND sz = floor(sz) AND (nj = 0 OR (nj = 1 AND jp = floor(jp) AND nst = 1))) AS consistent "
+    "FROM g LEFT JOIN st USING (table_name, group_name)")
+
 QUERIES = {
+    "replay_offsets": REPLAY_OFFSETS,
+    "crash_recovery": CRASH_RECOVERY,
+    "resume_extract": RESUME_EXTRACT,
+    "incremental_extract": INCREMENTAL_EXTRACT,
+    "ledger_upsert": LEDGER_UPSERT,
+    "merge_first_wins": MERGE_FIRST_WINS,
+    "arrival_lag_profile": ARRIVAL_LAG_PROFILE,
+    "grid_consistency_check": GRID_CONSISTENCY_CHECK,
     "sql_table_scan": SQL_TABLE_SCAN,
     "time_range_scan": TIME_RANGE_SCAN,
     "rows_to_json": ROWS_TO_JSON,
