@@ -37,6 +37,18 @@ def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str, qs: li
     return picked.select(*group_cols, "q", F.col(value_col).alias("value"), "rows")
 
 
+def values_at_rank(df: DataFrame, group_cols: list[str], value_col: str, rank_of) -> DataFrame:
+    """Per group, the value at a 1-based rank in ascending order; ``rank_of(rows)`` gives the rank
+    from the group's row count. Returns ``group_cols, value, rows``."""
+    vals = df.select(*group_cols, value_col).where(F.col(value_col).isNotNull())
+    numbered = number_messages(vals, group_cols, [value_col], payload_col=None)
+    counts = numbered.window_counts().withColumnRenamed("row_count", "rows").persist()
+    ranked = numbered.with_offsets(counts.withColumn("start_offset", F.lit(0)), name="_rank")
+    targets = counts.select(*group_cols, "rows", rank_of(F.col("rows")).cast("long").alias("_rank"))
+    picked = ranked.join(broadcast_if_small(targets), group_cols + ["_rank"])
+    return picked.select(*group_cols, F.col(value_col).alias("value"), "rows")
+
+
 def top_k(df: DataFrame, group_cols: list[str], order: list[Column], k: int, salt_cols: list[str],
           rank_name: str = "rank", buckets: int = TOP_K_SALT_BUCKETS) -> DataFrame:
     """The first ``k`` rows of each group by ``order`` (which must be a total order), ranked 1..k."""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.grid import micros_of
-from tidemark.operators.stats import exact_quantiles
+from tidemark.operators.stats import exact_quantiles, values_at_rank
 from tidemark.plans.fleet import AS_OF, EXPORT_GRID, payments, fleet_source
 from tidemark.session import broadcast_if_small
 
@@ -47,22 +47,23 @@ def approx_arrival_lag_quantiles(spark: SparkSession, data_dir: str, accuracy: i
     return agg.select("source_db", "rows", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
 
 
-def delay_recommendation(spark: SparkSession, data_dir: str, max_late_share: float = 0.001,
-                         accuracy: int = 10_000) -> DataFrame:
-    """Smallest whole-minute delay with at most ``max_late_share`` of rows arriving after the read.
+def delay_recommendation(spark: SparkSession, data_dir: str, max_late_per_mille: int = 1) -> DataFrame:
+    """Smallest whole-minute delay with at most ``max_late_per_mille``/1000 of rows arriving too late.
 
     A row's first window is the earliest one ending at or after ``created_at`` on the hourly
-    closed export grid; it is late under delay D when ``inserted_at > window_end + D``. The
-    needed delay is a high quantile of ``inserted_at - window_end`` (from a sketch, so it may be a
-    minute off); the late share is then counted exactly at that delay.
+    closed export grid; it is late under delay D when ``inserted_at > window_end + D``. With ``n``
+    rows and ``m = floor(n * per_mille / 1000)`` allowed late rows, the delay must cover the wait
+    at rank ``n - m``: ``D = ceil(wait / 60)``. That rank is picked exactly with the range-partitioned
+    numbering (no group is gathered in one task), then the late share is counted at ``D``.
     """
     g = EXPORT_GRID
     rows = payments(spark, data_dir).where(F.col("created_at").isNotNull())
     k_lo, _ = g.window_range(micros_of(F.col("created_at")))
     end_us = F.lit(g.start_us + g.size_us) + F.greatest(k_lo, F.lit(0)) * F.lit(g.jump_us)
     wait = rows.select("source_db", ((micros_of(F.col("inserted_at")) - end_us) / F.lit(1e6)).alias("wait_s")).persist()
-    q = wait.groupBy("source_db").agg(F.percentile_approx("wait_s", 1.0 - max_late_share, accuracy).alias("_w"))
-    pick = q.select("source_db", F.greatest(F.ceil(F.col("_w") / 60.0), F.lit(0)).cast("long").alias("delay_min"))
+    allowed = lambda n: F.call_function("div", n * max_late_per_mille, F.lit(1000))
+    at = values_at_rank(wait, ["source_db"], "wait_s", lambda n: n - allowed(n))
+    pick = at.select("source_db", F.greatest(F.ceil(F.col("value") / 60.0), F.lit(0)).cast("long").alias("delay_min"))
     share = (wait.join(broadcast_if_small(pick), "source_db").groupBy("source_db", "delay_min").agg(
         F.avg(F.when(F.col("wait_s") > F.col("delay_min") * 60, 1.0).otherwise(0.0)).alias("late_share")))
     return share.select("source_db", "delay_min", "late_share")

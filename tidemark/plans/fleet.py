@@ -297,16 +297,30 @@ def top_busiest_windows(spark: SparkSession, data_dir: str, k: int = 10) -> Data
                       F.col("row_count").alias("messages"))
 
 
-def approx_distinct_accounts(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Messages and (HyperLogLog) distinct paying accounts per table and export window."""
+def approx_distinct_accounts(spark: SparkSession, data_dir: str, rsd: float = 0.01,
+                             exact_up_to: int = 200) -> DataFrame:
+    """Messages and distinct paying accounts per table and export window.
+
+    Counts come from a HyperLogLog sketch (mergeable, so a hot window costs no single task); for
+    windows the sketch puts at ``exact_up_to`` accounts or fewer, where a register collision would
+    show as an off-by-one, the count is made exact with a distinct aggregate over those windows only.
+    """
     rows = payments(spark, data_dir)
     named = rows.select(per_database_tables(rows, "source_db", TABLE_SUFFIX).alias("table_name"),
                         "created_at", "account_id")
     framed = assign_windows(named, "created_at", EXPORT_GRID, 0, EXPORT_GRID.due_windows(AS_OF) - 1,
-                            bounds_cols=False)
-    return framed.groupBy("table_name", "window_id").agg(
+                            bounds_cols=False).persist()
+    keys = ["table_name", "window_id"]
+    approx = framed.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("messages"),
-        F.approx_count_distinct("account_id", rsd).cast("long").alias("accounts"))
+        F.approx_count_distinct("account_id", rsd).cast("long").alias("_approx")).persist()
+    small = approx.where(F.col("_approx") <= exact_up_to).select(*keys)
+    exact = (framed.where(F.col("account_id").isNotNull()).join(broadcast_if_small(small), keys, "left_semi")
+             .select(*keys, "account_id").distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("_exact")))
+    return (approx.join(exact, keys, "left")
+            .select(*keys, "messages",
+                    F.when(F.col("_approx") <= exact_up_to, F.coalesce(F.col("_exact"), F.lit(0)))
+                    .otherwise(F.col("_approx")).cast("long").alias("accounts")))
 
 
 def boundary_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
