@@ -22,7 +22,7 @@ from tidemark.functions.encode import check_unique_columns, json_of
 from tidemark.functions.grid import WindowGrid
 from tidemark.operators.ledger import KEY, build_ledger, window_ranges
 from tidemark.operators.offsets import Numbered, number_messages
-from tidemark.operators.windows import assign_windows
+from tidemark.operators.windows import assign_windows, time_filter
 from tidemark.session import broadcast_if_small
 from tidemark.sources.tables import Source
 
@@ -79,15 +79,17 @@ def window_messages(source: Source, grid: WindowGrid, group_name: str, plan: Dat
     check_unique_columns(rows)
     payload = source.payload()
     named = rows.withColumn("_table_name", source.name_col())
+    if last >= first:
+        named = time_filter(named, source.time_col, *grid.time_span(max(0, first), last))
+    # Encode once per row, before a row is copied into each window that holds it.
+    named = named.withColumn("values", json_of(payload))
     if plan is None:
-        lo, hi = first, last
-        framed = assign_windows(named, source.time_col, grid, lo, hi, bounds_cols=bounds_cols)
+        framed = assign_windows(named, source.time_col, grid, first, last, bounds_cols=bounds_cols)
     else:
         ranges = plan.select(F.col("table_name").alias("_table_name"), "first_window", "last_window")
         joined = named.join(broadcast_if_small(ranges), "_table_name")
         framed = assign_windows(joined, source.time_col, grid, F.col("first_window"),
                                 F.col("last_window"), span=(first, last), bounds_cols=bounds_cols)
-    framed = framed.withColumn("values", json_of(payload))
     keep = [F.col("_table_name").alias("table_name"), F.lit(group_name).alias("group_name"),
             "window_id", F.col(f"`{source.time_col}`").alias("_ts")]
     keep += [F.col(f"`{k}`").alias(f"_key{i}") for i, k in enumerate(source.key_cols)]
