@@ -361,3 +361,15 @@ def top_accounts_per_window(spark: SparkSession, data_dir: str, k: int = 3) -> D
     return (ranked.join(totals, "window_id")
             .select("window_id", F.col("rank").cast("int"), "account_id", "messages",
                     (F.col("messages") / F.col("_total")).alias("share")))
+
+
+def jdbc_time_sliced_scan(spark: SparkSession, data_dir: str, slices: int = 8) -> DataFrame:
+    """The payments table read in disjoint time slices (plus a NULL-time slice), each a task with
+    its own pushed-down filter. Over JDBC the same predicates go to ``read_jdbc_time_sliced``."""
+    from tidemark.sources.jdbc import read_time_sliced
+    rows = payments(spark, data_dir)
+    span = rows.agg(F.min("created_at").alias("lo"), F.max("created_at").alias("hi")) \
+        .select(F.unix_micros("lo").alias("lo"), F.unix_micros("hi").alias("hi")).first()
+    if span["lo"] is None:
+        return rows
+    return read_time_sliced(rows, "created_at", span["lo"], span["hi"] + 1, slices)
