@@ -27,7 +27,7 @@ from tidemark.operators.progress import committed_positions, resume_points
 from tidemark.operators.stats import top_k
 from tidemark.operators.windows import assign_windows, due_window_grid
 from tidemark.plans.extract import (MESSAGE_COLUMNS, export, ledger_only, window_counts)
-from tidemark.plans.options import job_config
+from tidemark.plans.options import job_config, job_configs
 from tidemark.plans.state import ProgressStore
 from tidemark.session import broadcast_if_small, fresh_state_dir
 from tidemark.sources.tables import Source, per_database_tables, time_range_scan
@@ -62,8 +62,8 @@ def whole_table_source(rows: DataFrame) -> Source:
 
 def group_grids(spark: SparkSession, data_dir: str) -> dict[str, WindowGrid]:
     """Grids of the three consumer groups, as configured in the extract jobs table."""
-    jobs = table(spark, data_dir, "extract_jobs").persist()
-    return {g: job_config(jobs, name).grid for g, name in GROUP_JOBS.items()}
+    cfg = job_configs(table(spark, data_dir, "extract_jobs"), list(GROUP_JOBS.values()))
+    return {g: cfg[name].grid for g, name in GROUP_JOBS.items()}
 
 
 def export_messages(spark: SparkSession, data_dir: str, as_of=AS_OF):
