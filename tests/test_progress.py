@@ -125,3 +125,13 @@ def test_store_refuses_a_commit_below_the_stored_position(spark, scratch):
     with pytest.raises(ValueError):
         store.append_commits(pos.withColumn("committed_offset", F.lit(4).cast("long")))
     assert [r["commit_seq"] for r in store.commits().orderBy("commit_seq").collect()] == [0, 1]
+
+
+def test_gap_repair_rebuilds_a_lost_record(spark):
+    from tidemark.plans.recovery import repair_gaps
+    led = ledger_of(spark, [r for r in F2 if r[0] != 1])
+    cur = spark.createDataFrame([("t", "g", 1, 3), ("t", "g", 2, 0)],
+                                "table_name string, group_name string, window_id long, current_count long")
+    got = repair_gaps(led, cur, {"g": WindowGrid.of(S, 60, 60, 0)}).collect()
+    assert [(r["window_id"], r["start_offset"], r["end_offset"], r["row_count"], r["repairable"]) for r in got] == [
+        (1, 3, 6, 3, True)]

@@ -175,6 +175,11 @@ class WindowGrid:
     def window_start_col(self, k: Column) -> Column:
         return F.timestamp_micros(F.lit(self.start_us) + k.cast("long") * F.lit(self.jump_us))
 
+    def window_day_col(self, k: Column) -> Column:
+        """UTC calendar date of a window's start, independent of the session time zone."""
+        us = F.lit(self.start_us) + k.cast("long") * F.lit(self.jump_us)
+        return F.date_from_unix_date(F.call_function("div", us, F.lit(86_400 * MICROS)).cast("int"))
+
     def window_end_col(self, k: Column) -> Column:
         return F.timestamp_micros(F.lit(self.start_us + self.size_us) + k.cast("long") * F.lit(self.jump_us))
 

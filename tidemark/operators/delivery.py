@@ -66,7 +66,7 @@ def write_window_files(messages: DataFrame, grid: WindowGrid, path: str) -> None
     Dynamic partition overwrite replaces exactly the windows being written, so rewriting a window
     (a retry, a replay) replaces its rows instead of adding copies.
     """
-    out = messages.withColumn("day", F.to_date(grid.window_start_col(F.col("window_id"))))
+    out = messages.withColumn("day", grid.window_day_col(F.col("window_id")))
     (out.repartition("table_name", "day", "window_id")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("table_name", "day", "window_id").parquet(path))

@@ -80,9 +80,10 @@ def window_volume_forecast(spark: SparkSession, data_dir: str, history_days: int
     from tidemark.plans.extract import ledger_only
     led = ledger_only(fleet_source(payments(spark, data_dir)), EXPORT_GRID, AS_OF, "export")
     last_start = EXPORT_GRID.window_start(EXPORT_GRID.due_windows(AS_OF) - 1)
-    recent_from = F.lit(last_start) - F.expr(f"INTERVAL {history_days} DAYS")
+    recent_from = F.lit(last_start) - F.expr(f"INTERVAL {history_days * 86400} SECONDS")
+    hour = F.pmod(F.call_function("div", F.unix_micros("window_start"), F.lit(3_600_000_000)), F.lit(24))
     per = led.select(F.regexp_replace("table_name", r"\.dbo\.payments$", "").alias("source_db"),
-                     F.hour("window_start").alias("hour_of_day"), "window_start", "row_count")
+                     hour.cast("int").alias("hour_of_day"), "window_start", "row_count")
     out = per.groupBy("source_db", "hour_of_day").agg(
         F.count(F.lit(1)).alias("windows"),
         F.avg("row_count").alias("mean_messages"),

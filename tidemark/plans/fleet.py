@@ -373,3 +373,15 @@ def jdbc_time_sliced_scan(spark: SparkSession, data_dir: str, slices: int = 8) -
     if span["lo"] is None:
         return rows
     return read_time_sliced(rows, "created_at", span["lo"], span["hi"] + 1, slices)
+
+
+def hot_window_report(spark: SparkSession, data_dir: str, factor: float = 3.0) -> DataFrame:
+    """Export windows holding at least ``factor`` times their table's mean messages per due window:
+    the windows that would dominate one task, found before a run is planned."""
+    led = ledger_only(fleet_source(payments(spark, data_dir)), EXPORT_GRID, AS_OF, "export")
+    from pyspark.sql import Window
+    per_table = Window.partitionBy("table_name")
+    return (led.withColumn("_mean", F.avg("row_count").over(per_table))
+            .where(F.col("row_count") >= F.col("_mean") * factor)
+            .select("table_name", "window_id", "window_start", F.col("row_count").alias("messages"),
+                    (F.col("row_count") / F.col("_mean")).alias("times_mean")))

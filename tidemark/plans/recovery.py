@@ -274,3 +274,51 @@ def ledger_upsert(spark: SparkSession, data_dir: str, state_dir: str | None = No
     merged.write.mode("overwrite").partitionBy(*KEY).parquet(tmp)
     rename_path(spark, tmp, f"{state_dir}/ledger")
     return spark.read.parquet(f"{state_dir}/ledger").select(*LEDGER_COLUMNS)
+
+
+def repair_gaps(led: DataFrame, current: DataFrame, grids: dict[str, WindowGrid]) -> DataFrame:
+    """Rebuild lost ledger records from their neighbours and the source.
+
+    For each window missing between two recorded ones, its offset range is implied by the records
+    around the gap (``end_offset`` before it, ``start_offset`` after it); ``row_count`` is what the
+    source holds for it now. A record is ``repairable`` when the gap is one window wide and the
+    current count fills the implied range exactly; otherwise the gap needs a replay by hand.
+    """
+    from pyspark.sql import Window
+    w = Window.partitionBy(*KEY).orderBy("window_id")
+    nxt = (led.select(*KEY, "window_id", "start_offset", "end_offset")
+           .withColumn("_next_id", F.lead("window_id").over(w))
+           .withColumn("_next_start", F.lead("start_offset").over(w))
+           .where(F.col("_next_id") - F.col("window_id") > 1))
+    gaps = (nxt.withColumn("gap_id", F.explode(F.sequence(F.col("window_id") + 1, F.col("_next_id") - 1)))
+            .select(*KEY, F.col("gap_id").alias("window_id"), F.col("end_offset").alias("start_offset"),
+                    F.col("_next_start").alias("end_offset"),
+                    (F.col("_next_id") - F.col("window_id") - 1).alias("_width")))
+    bounds = None
+    for group, grid in grids.items():
+        b = (gaps.where(F.col("group_name") == group)
+             .withColumn("window_start", grid.window_start_col(F.col("window_id")))
+             .withColumn("window_end", grid.window_end_col(F.col("window_id"))))
+        bounds = b if bounds is None else bounds.unionByName(b)
+    out = bounds.join(current, KEY + ["window_id"], "left").withColumn(
+        "row_count", F.coalesce(F.col("current_count"), F.lit(0)).cast("long"))
+    return out.select(*KEY, "window_id", "window_start", "window_end", "start_offset", "end_offset", "row_count",
+                      ((F.col("_width") == 1) & (F.col("row_count") == F.col("end_offset") - F.col("start_offset")))
+                      .alias("repairable"))
+
+
+def ledger_gap_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lost records of the stored ledger, rebuilt where the source and the neighbours agree."""
+    led = ledger(spark, data_dir).dropDuplicates().persist()
+    source = fleet_source(payments(spark, data_dir))
+    current = None
+    for group, grid in GROUP_GRIDS.items():
+        recs = led.where(F.col("group_name") == group)
+        top = recs.agg(F.max("window_id")).first()[0]
+        if top is None:
+            continue
+        from tidemark.plans.extract import window_counts
+        c = (window_counts(source, grid, 0, int(top)).withColumn("group_name", F.lit(group))
+             .withColumnRenamed("row_count", "current_count"))
+        current = c if current is None else current.unionByName(c)
+    return repair_gaps(led, current, GROUP_GRIDS)
