@@ -154,3 +154,83 @@ def ledger_only(source: Source, grid: WindowGrid, as_of, group_name: str) -> Dat
     plan = table_plan(source, group_name, n_due, None, None)
     counts = window_counts(source, grid, 0, n_due - 1).withColumn("group_name", F.lit(group_name))
     return build_ledger(window_ranges(plan), counts, grid)
+
+
+def group_messages(source: Source, grids: dict[str, WindowGrid], plans: dict[str, DataFrame],
+                   spans: dict[str, tuple[int, int]], lockstep: dict[str, bool]) -> DataFrame:
+    """(row, window) pairs of several consumer groups from one scan, each row encoded once.
+
+    Each group has its own grid; a row is exploded into the windows of every group that hold it,
+    tagged with the group. Groups whose tables do not all continue from the same window take
+    per-table ranges from one (size-checked) broadcast of their plans.
+    """
+    rows = source.rows
+    check_unique_columns(rows)
+    payload = source.payload()
+    live = {g: s for g, s in spans.items() if s[1] >= s[0]}
+    named = rows.withColumn("_table_name", source.name_col())
+    if not live:
+        return window_messages(source, next(iter(grids.values())), next(iter(grids)), None, 0, -1)
+    lo = min(grids[g].window_start_us(max(0, s[0])) for g, s in live.items())
+    hi = max(grids[g].window_end_us(s[1]) for g, s in live.items())
+    from tidemark.functions.grid import from_micros, micros_of
+    named = time_filter(named, source.time_col, from_micros(lo), from_micros(hi))
+    named = named.withColumn("values", json_of(payload))
+    varying = [g for g in live if not lockstep[g]]
+    if varying:
+        wide = None
+        for g in varying:
+            p = plans[g].select(F.col("table_name").alias("_table_name"),
+                                F.col("first_window").alias(f"_first_{g}"), F.col("last_window").alias(f"_last_{g}"))
+            wide = p if wide is None else wide.join(p, "_table_name", "full_outer")
+        named = named.join(broadcast_if_small(wide), "_table_name", "left")
+    us = micros_of(F.col(f"`{source.time_col}`"), rows.schema[source.time_col].dataType)
+    parts = []
+    for g in live:
+        first = F.col(f"_first_{g}") if g in varying else F.lit(spans[g][0])
+        last = F.col(f"_last_{g}") if g in varying else F.lit(spans[g][1])
+        k_lo, k_hi = grids[g].covering_windows(us, first, last)
+        seq = F.transform(F.sequence(k_lo, k_hi), _tag_window(g))
+        parts.append(F.when(k_lo <= k_hi, seq).otherwise(F.array().cast("array<struct<g:string,k:bigint>>")))
+    framed = (named.withColumn("_gk", F.explode(F.concat(*parts)))
+              .select("*", F.col("_gk.g").alias("group_name"), F.col("_gk.k").alias("window_id")))
+    keep = [F.col("_table_name").alias("table_name"), "group_name", "window_id",
+            F.col(f"`{source.time_col}`").alias("_ts")]
+    keep += [F.col(f"`{k}`").alias(f"_key{i}") for i, k in enumerate(source.key_cols)]
+    return framed.select(*keep, "values")
+
+
+def _tag_window(group: str):
+    """Element function for ``transform``: a window id tagged with its consumer group."""
+    def tag(k):
+        return F.struct(F.lit(group).alias("g"), k.alias("k"))
+    return tag
+
+
+def export_groups(source: Source, grids: dict[str, WindowGrid], as_of, *, progress: DataFrame | None = None,
+                  only_progress: bool = False, tables: DataFrame | None = None) -> ExportResult:
+    """One run of several consumer groups over the same source: one scan, one numbering pass.
+
+    Offsets stay independent per (table, group); each group's ledger is built on its own grid.
+    """
+    if tables is None and not only_progress:
+        tables = source.rows.select(source.name_col().alias("table_name")).distinct().persist()
+    plans, spans, lockstep, dues = {}, {}, {}, {}
+    for g, grid in grids.items():
+        dues[g] = grid.due_windows(as_of)
+        plans[g] = table_plan(source, g, dues[g], progress, None, only_progress, tables).persist()
+        span = plans[g].agg(F.min("first_window"), F.max("last_window"),
+                            F.max("first_window"), F.min("last_window")).first()
+        spans[g] = (int(span[0]), int(span[1])) if span[0] is not None else (0, -1)
+        lockstep[g] = span[0] is not None and span[0] == span[2] and span[1] == span[3]
+    msgs = group_messages(source, grids, plans, spans, lockstep)
+    order = ["_ts"] + [f"_key{i}" for i in range(len(source.key_cols))] + ["values"]
+    numbered = number_messages(msgs, KEY + ["window_id"], order, "values")
+    counts = numbered.window_counts().persist()
+    ledger = None
+    for g, grid in grids.items():
+        led = build_ledger(window_ranges(plans[g]), counts.where(F.col("group_name") == g), grid)
+        ledger = led if ledger is None else ledger.unionByName(led)
+    ledger = ledger.persist()
+    messages = numbered.with_offsets(ledger).select(*MESSAGE_COLUMNS)
+    return ExportResult(messages, ledger, numbered, max(dues.values()))

@@ -184,17 +184,17 @@ def backfill(spark: SparkSession, data_dir: str, state_dir: str | None = None) -
 
 
 def consumer_groups(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Export, audit and sampler over the same tables, each with its own grid, offsets and progress."""
-    grids = group_grids(spark, data_dir)
+    """Export, audit and sampler over the same tables, each with its own grid, offsets and progress.
+
+    The three groups share one scan and one numbering pass; ledger records and commits are
+    appended per table and group (the store is partitioned by both).
+    """
+    from tidemark.plans.extract import export_groups
     store = ProgressStore(spark, state_dir or fresh_state_dir(spark, "groups"))
-    source = fleet_source(payments(spark, data_dir))
-    out = None
-    for group, grid in grids.items():
-        run = export(source, grid, AS_OF, group)
-        store.append_ledger(run.ledger)
-        store.append_commits(run.ledger.groupBy(*KEY).agg(F.max("end_offset").alias("committed_offset")))
-        out = run.messages if out is None else out.unionByName(run.messages)
-    return out
+    run = export_groups(fleet_source(payments(spark, data_dir)), group_grids(spark, data_dir), AS_OF)
+    store.append_ledger(run.ledger)
+    store.append_commits(run.ledger.groupBy(*KEY).agg(F.max("end_offset").alias("committed_offset")))
+    return run.messages
 
 
 def split_run_equivalence(spark: SparkSession, data_dir: str, state_dir: str | None = None,

@@ -16,7 +16,7 @@ from tidemark.operators import progress as prog
 from tidemark.operators.intervals import uncovered_ranges
 from tidemark.operators.ledger import KEY, LEDGER_COLUMNS
 from tidemark.operators.windows import assign_windows
-from tidemark.plans.extract import MESSAGE_COLUMNS, export, ledger_only
+from tidemark.plans.extract import MESSAGE_COLUMNS, export, export_groups, ledger_only
 from tidemark.plans.fleet import (AS_OF, EXPORT_GRID, GROUP_GRIDS, fleet_source, group_grids, payments,
                                   table)
 from tidemark.plans.replay import current_counts, replay_windows
@@ -201,14 +201,9 @@ def resume_extract(spark: SparkSession, data_dir: str, state_dir: str | None = N
     store = ProgressStore(spark, state_dir or fresh_state_dir(spark, "resume"))
     store.seed(ledger=ledger(spark, data_dir).dropDuplicates())
     source = fleet_source(payments(spark, data_dir))
-    points = store.resume_points()
-    out = None
-    for group, grid in grids.items():
-        run = export(source, grid, as_of, group, progress=points.where(F.col("group_name") == group),
-                     only_progress=True)
-        store.append_ledger(run.ledger)
-        out = run.messages if out is None else out.unionByName(run.messages)
-    return out
+    run = export_groups(source, grids, as_of, progress=store.resume_points(), only_progress=True)
+    store.append_ledger(run.ledger)
+    return run.messages
 
 
 def check_grids(stored: DataFrame, grids: dict[str, WindowGrid]) -> DataFrame:
@@ -240,14 +235,9 @@ def incremental_extract(spark: SparkSession, data_dir: str, state_dir: str | Non
                          + ", ".join(f"{r['table_name']}/{r['group_name']}" for r in refused))
     pending, _ = recover_pending(spark, data_dir, grids, state_dir)
     source = fleet_source(payments(spark, data_dir))
-    points = store.resume_points()
-    new = None
-    for group, grid in grids.items():
-        run = export(source, grid, as_of, group, progress=points.where(F.col("group_name") == group),
-                     only_progress=True)
-        store.append_ledger(run.ledger)
-        new = run.messages if new is None else new.unionByName(run.messages)
-    out = pending.unionByName(new)
+    run = export_groups(source, grids, as_of, progress=store.resume_points(), only_progress=True)
+    store.append_ledger(run.ledger)
+    out = pending.unionByName(run.messages)
     delivered = f"{state_dir}/delivered"
     out.write.mode("append").parquet(delivered)
     sent = spark.read.parquet(delivered)
