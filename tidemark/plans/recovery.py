@@ -19,7 +19,7 @@ from tidemark.operators.windows import assign_windows
 from tidemark.plans.extract import MESSAGE_COLUMNS, export, export_groups, ledger_only
 from tidemark.plans.fleet import (AS_OF, EXPORT_GRID, GROUP_GRIDS, fleet_source, group_grids, payments,
                                   table)
-from tidemark.plans.replay import current_counts, replay_windows
+from tidemark.plans.replay import current_counts, replay_groups
 from tidemark.plans.state import ProgressStore
 from tidemark.session import broadcast_if_small, fresh_state_dir
 from tidemark.sources.tables import per_database_tables
@@ -167,11 +167,8 @@ def recover_pending(spark: SparkSession, data_dir: str, grids: dict[str, WindowG
               .select(*KEY, F.coalesce(F.col("committed"), F.lit(-1)).alias("range_lo"), "range_hi")
               .where(F.col("group_name").isin(list(grids))))
     _check_covered(led, bounds)
-    msgs, changed = None, None
-    for group, grid in grids.items():
-        r = replay_windows(source, grid, group, pending)
-        msgs = r.messages if msgs is None else msgs.unionByName(r.messages)
-        changed = r.changed if changed is None else changed.unionByName(r.changed)
+    r = replay_groups(source, grids, pending)
+    msgs, changed = r.messages, r.changed
     msgs = (msgs.join(pending.select(*KEY, "committed").distinct(), KEY)
             .where(F.col("offset") > F.col("committed")).select(*MESSAGE_COLUMNS))
     if state_dir:
