@@ -85,3 +85,18 @@ def test_resume_continues_after_newest_window_not_its_end(spark):
     row = nxt.ledger.orderBy("window_id").first()
     assert row["window_id"] == 2
     assert row["window_start"].replace(tzinfo=None) == dt.datetime(2024, 1, 1, 0, 2)
+
+
+def test_groups_in_one_pass_equal_separate_runs(spark):
+    from tidemark.plans.extract import export_groups
+    grids = {"a": WindowGrid.of(S, 60, 60, 0), "b": WindowGrid.of(S, 120, 60, 0), "c": WindowGrid.of(S, 30, 60, 0, "half_open")}
+    src = Source(edge_rows(spark), "ts", ("id",), F.lit("t"))
+    as_of = S + dt.timedelta(seconds=400)
+    together = export_groups(src, grids, as_of)
+    apart_msgs, apart_led = [], []
+    for g, grid in grids.items():
+        r = export(src, grid, as_of, g)
+        apart_msgs += r.messages.collect()
+        apart_led += r.ledger.collect()
+    assert sorted(together.messages.collect()) == sorted(apart_msgs)
+    assert sorted(together.ledger.collect()) == sorted(apart_led)

@@ -68,3 +68,38 @@ def due_window_grid(spark, grid: WindowGrid, first: int, last: int) -> DataFrame
     ids = spark.range(first, max(first, last + 1)).withColumnRenamed("id", "window_id")
     return (ids.withColumn("window_start", grid.window_start_col(F.col("window_id")))
             .withColumn("window_end", grid.window_end_col(F.col("window_id"))))
+
+
+def _tag_window(group: str):
+    """Element function for ``transform``: a window id tagged with its consumer group."""
+    def tag(k):
+        return F.struct(F.lit(group).alias("g"), k.alias("k"))
+    return tag
+
+
+def group_windows(df: DataFrame, time_col: str, grids: dict, spans: dict, bounds: dict | None = None) -> DataFrame:
+    """Explode each row into the windows of several grids at once, adding ``group_name, window_id``.
+
+    ``spans[g]`` is the ``(first, last)`` window range of group ``g``; ``bounds[g]``, when given,
+    is a pair of per-row columns that replaces it (for tables that continue from different
+    windows). One scan serves every group; the pushed-down filter covers the union of the spans.
+    """
+    from tidemark.functions.grid import from_micros
+    live = {g: s for g, s in spans.items() if s[1] >= s[0]}
+    if not live:
+        return (df.where(F.lit(False)).withColumn("group_name", F.lit(None).cast("string"))
+                .withColumn("window_id", F.lit(None).cast("long")))
+    lo = min(grids[g].window_start_us(max(0, s[0])) for g, s in live.items())
+    hi = max(grids[g].window_end_us(s[1]) for g, s in live.items())
+    rows = time_filter(df, time_col, from_micros(lo), from_micros(hi))
+    us = micros_of(F.col(f"`{time_col}`"), df.schema[time_col].dataType)
+    parts = []
+    for g in live:
+        first, last = (bounds or {}).get(g, (F.lit(spans[g][0]), F.lit(spans[g][1])))
+        k_lo, k_hi = grids[g].covering_windows(us, first, last)
+        seq = F.transform(F.sequence(k_lo, k_hi), _tag_window(g))
+        # greatest/least skip NULLs, so a table with no range in this group must be excluded here.
+        takes = first.isNotNull() & last.isNotNull() & (k_lo <= k_hi)
+        parts.append(F.when(takes, seq).otherwise(F.array().cast("array<struct<g:string,k:bigint>>")))
+    return (rows.withColumn("_gk", F.explode(F.concat(*parts)))
+            .withColumn("group_name", F.col("_gk.g")).withColumn("window_id", F.col("_gk.k")).drop("_gk"))

@@ -22,7 +22,7 @@ from tidemark.functions.encode import check_unique_columns, json_of
 from tidemark.functions.grid import WindowGrid
 from tidemark.operators.ledger import KEY, build_ledger, window_ranges
 from tidemark.operators.offsets import Numbered, number_messages
-from tidemark.operators.windows import assign_windows, time_filter
+from tidemark.operators.windows import assign_windows, group_windows, time_filter
 from tidemark.session import broadcast_if_small
 from tidemark.sources.tables import Source
 
@@ -166,17 +166,9 @@ def group_messages(source: Source, grids: dict[str, WindowGrid], plans: dict[str
     """
     rows = source.rows
     check_unique_columns(rows)
-    payload = source.payload()
-    live = {g: s for g, s in spans.items() if s[1] >= s[0]}
-    named = rows.withColumn("_table_name", source.name_col())
-    if not live:
-        return window_messages(source, next(iter(grids.values())), next(iter(grids)), None, 0, -1)
-    lo = min(grids[g].window_start_us(max(0, s[0])) for g, s in live.items())
-    hi = max(grids[g].window_end_us(s[1]) for g, s in live.items())
-    from tidemark.functions.grid import from_micros, micros_of
-    named = time_filter(named, source.time_col, from_micros(lo), from_micros(hi))
-    named = named.withColumn("values", json_of(payload))
-    varying = [g for g in live if not lockstep[g]]
+    named = rows.withColumn("_table_name", source.name_col()).withColumn("values", json_of(source.payload()))
+    varying = [g for g, s in spans.items() if s[1] >= s[0] and not lockstep[g]]
+    per_row = {}
     if varying:
         wide = None
         for g in varying:
@@ -184,29 +176,14 @@ def group_messages(source: Source, grids: dict[str, WindowGrid], plans: dict[str
                                 F.col("first_window").alias(f"_first_{g}"), F.col("last_window").alias(f"_last_{g}"))
             wide = p if wide is None else wide.join(p, "_table_name", "full_outer")
         named = named.join(broadcast_if_small(wide), "_table_name", "left")
-    us = micros_of(F.col(f"`{source.time_col}`"), rows.schema[source.time_col].dataType)
-    parts = []
-    for g in live:
-        first = F.col(f"_first_{g}") if g in varying else F.lit(spans[g][0])
-        last = F.col(f"_last_{g}") if g in varying else F.lit(spans[g][1])
-        k_lo, k_hi = grids[g].covering_windows(us, first, last)
-        seq = F.transform(F.sequence(k_lo, k_hi), _tag_window(g))
-        parts.append(F.when(k_lo <= k_hi, seq).otherwise(F.array().cast("array<struct<g:string,k:bigint>>")))
-    framed = (named.withColumn("_gk", F.explode(F.concat(*parts)))
-              .select("*", F.col("_gk.g").alias("group_name"), F.col("_gk.k").alias("window_id")))
+        per_row = {g: (F.col(f"_first_{g}"), F.col(f"_last_{g}")) for g in varying}
+    framed = group_windows(named, source.time_col, grids, spans, per_row)
     keep = [F.col("_table_name").alias("table_name"), "group_name", "window_id",
             F.col(f"`{source.time_col}`").alias("_ts")]
     keep += [F.col(f"`{k}`").alias(f"_key{i}") for i, k in enumerate(source.key_cols)]
     return framed.select(*keep, "values")
 
 
-def _tag_window(group: str):
-    """Element function for ``transform``: a window id tagged with its consumer group."""
-    def tag(k):
-        return F.struct(F.lit(group).alias("g"), k.alias("k"))
-    return tag
-
-
 def export_groups(source: Source, grids: dict[str, WindowGrid], as_of, *, progress: DataFrame | None = None,
                   only_progress: bool = False, tables: DataFrame | None = None) -> ExportResult:
     """One run of several consumer groups over the same source: one scan, one numbering pass.

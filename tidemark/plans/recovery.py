@@ -84,25 +84,27 @@ def pending_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- rows against recorded windows -------------------------------------------------------------
 def _rows_in_records(spark: SparkSession, data_dir: str, grids: dict[str, WindowGrid]) -> DataFrame:
-    """(payments row, ledger record) pairs where the row lies in the record's window."""
+    """(payments row, ledger record) pairs where the row lies in the record's window.
+
+    One scan assigns every row to the windows of all groups; the (size-checked) ledger is then
+    joined on table, group and window, and the row is checked against the record's own bounds.
+    """
+    from tidemark.operators.windows import group_windows
     rows = payments(spark, data_dir)
     named = rows.select(per_database_tables(rows, "source_db", ".dbo.payments").alias("table_name"),
                         "payment_id", "created_at", "inserted_at")
     led = ledger(spark, data_dir).dropDuplicates().persist()
-    out = None
-    for group, grid in grids.items():
-        recs = led.where(F.col("group_name") == group)
-        top = recs.agg(F.max("window_id")).first()[0]
-        if top is None:
-            continue
-        framed = assign_windows(named, "created_at", grid, 0, int(top), bounds_cols=False)
-        pairs = (framed.join(broadcast_if_small(recs.select(*KEY, "window_id", "window_start", "window_end",
-                                                             "written_at")), ["table_name", "window_id"])
-                 .where(F.col("created_at") >= F.col("window_start"))
-                 .where(F.col("created_at") <= F.col("window_end") if grid.bounds == "closed"
-                        else F.col("created_at") < F.col("window_end")))
-        out = pairs if out is None else out.unionByName(pairs)
-    return out
+    spans = {g: (0, -1) for g in grids}
+    for r in led.groupBy("group_name").agg(F.max("window_id").alias("hi")).collect():
+        if r["group_name"] in grids:
+            spans[r["group_name"]] = (0, int(r["hi"]))
+    framed = group_windows(named, "created_at", grids, spans)
+    recs = led.select(*KEY, "window_id", "window_start", "window_end", "written_at")
+    half_open = [g for g, grid in grids.items() if grid.bounds == "half_open"]
+    inside_end = F.when(F.col("group_name").isin(half_open), F.col("created_at") < F.col("window_end")) \
+        .otherwise(F.col("created_at") <= F.col("window_end"))
+    return (framed.join(broadcast_if_small(recs), KEY + ["window_id"])
+            .where((F.col("created_at") >= F.col("window_start")) & inside_end))
 
 
 def late_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,12 +130,18 @@ def missed_rows_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recorded windows whose row count differs from what the source holds for them now."""
-    source = fleet_source(payments(spark, data_dir))
+    from tidemark.operators.windows import group_windows
+    rows = payments(spark, data_dir)
+    named = rows.select(per_database_tables(rows, "source_db", ".dbo.payments").alias("table_name"), "created_at")
     led = ledger(spark, data_dir).dropDuplicates().persist()
-    out = None
-    for group, grid in GROUP_GRIDS.items():
-        c = current_counts(source, grid, group, led)
-        out = c if out is None else out.unionByName(c)
+    spans = {g: (0, -1) for g in GROUP_GRIDS}
+    for r in led.groupBy("group_name").agg(F.min("window_id").alias("lo"), F.max("window_id").alias("hi")).collect():
+        if r["group_name"] in GROUP_GRIDS:
+            spans[r["group_name"]] = (int(r["lo"]), int(r["hi"]))
+    counts = (group_windows(named, "created_at", GROUP_GRIDS, spans)
+              .groupBy(*KEY, "window_id").agg(F.count(F.lit(1)).alias("current_count")))
+    out = (led.where(F.col("group_name").isin(list(GROUP_GRIDS))).join(counts, KEY + ["window_id"], "left")
+           .withColumn("current_count", F.coalesce(F.col("current_count"), F.lit(0)).cast("long")))
     return out.where(F.col("current_count") != F.col("row_count")).select(
         *KEY, "window_id", "row_count", "current_count")
 
