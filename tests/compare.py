@@ -42,13 +42,6 @@ def _norm(v):
     return v
 
 
-def rows_of(frame: pd.DataFrame, columns: list[str]) -> list[tuple]:
-    out = []
-    for rec in frame[columns].itertuples(index=False, name=None):
-        out.append(tuple(_norm(None if (isinstance(x, float) and math.isnan(x)) and False else x) for x in rec))
-    return sorted(out, key=repr)
-
-
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
     cols = df.columns
     data = [tuple(_norm(r[c]) for c in cols) for r in df.collect()]

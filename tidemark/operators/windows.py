@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.grid import WindowGrid, micros_of
+from tidemark.functions.grid import WindowGrid, from_micros, micros_of
 
 
 def time_filter(df: DataFrame, time_col: str, lo, hi) -> DataFrame:
@@ -84,7 +84,6 @@ def group_windows(df: DataFrame, time_col: str, grids: dict, spans: dict, bounds
     is a pair of per-row columns that replaces it (for tables that continue from different
     windows). One scan serves every group; the pushed-down filter covers the union of the spans.
     """
-    from tidemark.functions.grid import from_micros
     live = {g: s for g, s in spans.items() if s[1] >= s[0]}
     if not live:
         return (df.where(F.lit(False)).withColumn("group_name", F.lit(None).cast("string"))

@@ -17,18 +17,21 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.encode import decode_values, rows_to_json
-from tidemark.functions.grid import WindowGrid, micros_of, to_micros
+from tidemark.functions.grid import WindowGrid, micros_of
+from tidemark.operators.delivery import chunk, global_positions, topic_records, write_window_files
+from tidemark.operators.delivery import merge_first_wins as merge
 from tidemark.operators.ledger import KEY, LEDGER_COLUMNS
-from tidemark.operators.progress import committed_positions, resume_points
 from tidemark.operators.stats import top_k
-from tidemark.operators.windows import assign_windows, due_window_grid
-from tidemark.plans.extract import (MESSAGE_COLUMNS, export, ledger_only, window_counts)
+from tidemark.operators.windows import assign_windows
+from tidemark.plans.extract import export, export_groups, ledger_only, window_counts
 from tidemark.plans.options import job_config, job_configs
+from tidemark.plans.replay import replay_windows
 from tidemark.plans.state import ProgressStore
+from tidemark.sources.jdbc import read_time_sliced
 from tidemark.session import broadcast_if_small, fresh_state_dir
 from tidemark.sources.tables import Source, per_database_tables, time_range_scan
 
@@ -136,7 +139,6 @@ def window_ledger(spark: SparkSession, data_dir: str, state_dir: str | None = No
 
 def offset_range(spark: SparkSession, data_dir: str, start: int = 999, end: int | None = 1999) -> DataFrame:
     """Export messages with ``start < offset <= end`` per table; only overlapping windows are read."""
-    from tidemark.plans.replay import replay_windows
     source = fleet_source(payments(spark, data_dir))
     ledger = ledger_only(source, EXPORT_GRID, AS_OF, "export").persist()
     hit = ledger.where((F.col("end_offset") > start) & (F.col("row_count") > 0))
@@ -149,7 +151,6 @@ def offset_range(spark: SparkSession, data_dir: str, start: int = 999, end: int
 
 def chunk_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export batch ``(-1, newest]`` cut into consecutive chunks of the job's ``chunk_rows``."""
-    from tidemark.operators.delivery import chunk
     n = job_config(table(spark, data_dir, "extract_jobs"), "pay-export").chunk_rows
     msgs = export_messages(spark, data_dir).messages
     return chunk(msgs, n, start=-1).select("table_name", "offset", "chunk_id")
@@ -157,13 +158,11 @@ def chunk_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kafka_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic records of the export: one record per message, value only."""
-    from tidemark.operators.delivery import topic_records
     return topic_records(export_messages(spark, data_dir).messages, TOPIC).select("topic", "value")
 
 
 def ordered_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export messages in delivery order with a global position (table, then offset)."""
-    from tidemark.operators.delivery import global_positions
     return global_positions(export_messages(spark, data_dir).messages).select(
         "position", "table_name", "offset", "values")
 
@@ -189,7 +188,6 @@ def consumer_groups(spark: SparkSession, data_dir: str, state_dir: str | None =
     The three groups share one scan and one numbering pass; ledger records and commits are
     appended per table and group (the store is partitioned by both).
     """
-    from tidemark.plans.extract import export_groups
     store = ProgressStore(spark, state_dir or fresh_state_dir(spark, "groups"))
     run = export_groups(fleet_source(payments(spark, data_dir)), group_grids(spark, data_dir), AS_OF)
     store.append_ledger(run.ledger)
@@ -217,7 +215,6 @@ def merge_first_wins(spark: SparkSession, data_dir: str,
     Held: the export as it read the table when only rows inserted by ``held_arrived_by`` had
     landed. Replayed: the export over the whole table for windows ``0 .. replay_last_window``.
     """
-    from tidemark.operators.delivery import merge_first_wins as merge
     rows = payments(spark, data_dir)
     held = export(fleet_source(rows.where(F.col("inserted_at") <= F.lit(held_arrived_by))),
                   EXPORT_GRID, AS_OF, "export").messages
@@ -228,7 +225,6 @@ def merge_first_wins(spark: SparkSession, data_dir: str,
 
 def file_sink_export(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Export messages written to a Parquet folder by table and day; rewriting a window replaces it."""
-    from tidemark.operators.delivery import write_window_files
     path = f"{state_dir or fresh_state_dir(spark, 'files')}/messages"
     msgs = export_messages(spark, data_dir).messages
     write_window_files(msgs, EXPORT_GRID, path)
@@ -237,7 +233,6 @@ def file_sink_export(spark: SparkSession, data_dir: str, state_dir: str | None =
 
 def replay_verification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay every window of a fresh export run from its ledger record and compare."""
-    from tidemark.plans.replay import replay_windows
     source = fleet_source(payments(spark, data_dir))
     run = export(source, EXPORT_GRID, AS_OF, "export")
     again = replay_windows(source, EXPORT_GRID, "export", run.ledger).messages
@@ -291,7 +286,6 @@ def top_busiest_windows(spark: SparkSession, data_dir: str, k: int = 10) -> Data
     counts = window_counts(fleet_source(payments(spark, data_dir)), EXPORT_GRID, 0,
                            EXPORT_GRID.due_windows(AS_OF) - 1)
     top = counts.orderBy(F.desc("row_count"), "table_name", "window_id").limit(k)
-    from pyspark.sql import Window
     return top.select(F.row_number().over(Window.orderBy(F.desc("row_count"), "table_name", "window_id"))
                       .cast("int").alias("rank"), "table_name", "window_id",
                       F.col("row_count").alias("messages"))
@@ -366,7 +360,6 @@ def top_accounts_per_window(spark: SparkSession, data_dir: str, k: int = 3) -> D
 def jdbc_time_sliced_scan(spark: SparkSession, data_dir: str, slices: int = 8) -> DataFrame:
     """The payments table read in disjoint time slices (plus a NULL-time slice), each a task with
     its own pushed-down filter. Over JDBC the same predicates go to ``read_jdbc_time_sliced``."""
-    from tidemark.sources.jdbc import read_time_sliced
     rows = payments(spark, data_dir)
     span = rows.agg(F.min("created_at").alias("lo"), F.max("created_at").alias("hi")) \
         .select(F.unix_micros("lo").alias("lo"), F.unix_micros("hi").alias("hi")).first()
@@ -379,7 +372,6 @@ def hot_window_report(spark: SparkSession, data_dir: str, factor: float = 3.0) -
     """Export windows holding at least ``factor`` times their table's mean messages per due window:
     the windows that would dominate one task, found before a run is planned."""
     led = ledger_only(fleet_source(payments(spark, data_dir)), EXPORT_GRID, AS_OF, "export")
-    from pyspark.sql import Window
     per_table = Window.partitionBy("table_name")
     return (led.withColumn("_mean", F.avg("row_count").over(per_table))
             .where(F.col("row_count") >= F.col("_mean") * factor)

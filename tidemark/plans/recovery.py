@@ -8,19 +8,19 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.grid import WindowGrid
 from tidemark.operators import progress as prog
 from tidemark.operators.intervals import uncovered_ranges
 from tidemark.operators.ledger import KEY, LEDGER_COLUMNS
-from tidemark.operators.windows import assign_windows
-from tidemark.plans.extract import MESSAGE_COLUMNS, export, export_groups, ledger_only
+from tidemark.operators.windows import group_windows
+from tidemark.plans.extract import MESSAGE_COLUMNS, export_groups, ledger_only, window_counts
 from tidemark.plans.fleet import (AS_OF, EXPORT_GRID, GROUP_GRIDS, fleet_source, group_grids, payments,
                                   table)
-from tidemark.plans.replay import current_counts, replay_groups
-from tidemark.plans.state import ProgressStore
+from tidemark.plans.replay import replay_groups
+from tidemark.plans.state import ProgressStore, rename_path
 from tidemark.session import broadcast_if_small, fresh_state_dir
 from tidemark.sources.tables import per_database_tables
 
@@ -89,7 +89,6 @@ def _rows_in_records(spark: SparkSession, data_dir: str, grids: dict[str, Window
     One scan assigns every row to the windows of all groups; the (size-checked) ledger is then
     joined on table, group and window, and the row is checked against the record's own bounds.
     """
-    from tidemark.operators.windows import group_windows
     rows = payments(spark, data_dir)
     named = rows.select(per_database_tables(rows, "source_db", ".dbo.payments").alias("table_name"),
                         "payment_id", "created_at", "inserted_at")
@@ -130,7 +129,6 @@ def missed_rows_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recorded windows whose row count differs from what the source holds for them now."""
-    from tidemark.operators.windows import group_windows
     rows = payments(spark, data_dir)
     named = rows.select(per_database_tables(rows, "source_db", ".dbo.payments").alias("table_name"), "created_at")
     led = ledger(spark, data_dir).dropDuplicates().persist()
@@ -252,7 +250,6 @@ def incremental_extract(spark: SparkSession, data_dir: str, state_dir: str | Non
 
 def ledger_upsert(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Merge a fresh export run's ledger into the stored one; stored records win, conflicts reported."""
-    from tidemark.plans.state import rename_path
     state_dir = state_dir or fresh_state_dir(spark, "upsert")
     new = ledger_only(fleet_source(payments(spark, data_dir)), EXPORT_GRID, AS_OF, "export")
     stored = ledger(spark, data_dir).dropDuplicates().select(*LEDGER_COLUMNS)
@@ -279,7 +276,6 @@ def repair_gaps(led: DataFrame, current: DataFrame, grids: dict[str, WindowGrid]
     source holds for it now. A record is ``repairable`` when the gap is one window wide and the
     current count fills the implied range exactly; otherwise the gap needs a replay by hand.
     """
-    from pyspark.sql import Window
     w = Window.partitionBy(*KEY).orderBy("window_id")
     nxt = (led.select(*KEY, "window_id", "start_offset", "end_offset")
            .withColumn("_next_id", F.lead("window_id").over(w))
@@ -312,7 +308,6 @@ def ledger_gap_repair(spark: SparkSession, data_dir: str) -> DataFrame:
         top = recs.agg(F.max("window_id")).first()[0]
         if top is None:
             continue
-        from tidemark.plans.extract import window_counts
         c = (window_counts(source, grid, 0, int(top)).withColumn("group_name", F.lit(group))
              .withColumnRenamed("row_count", "current_count"))
         current = c if current is None else current.unionByName(c)
