@@ -38,6 +38,12 @@ class Numbered:
     rows: DataFrame
     blocks: DataFrame
     group_cols: list[str]
+    _side: list = None
+
+    def release(self) -> None:
+        """Drop the cached rows and side tables once the messages have been written."""
+        for df in [self.rows, self.blocks, *(self._side or [])]:
+            df.unpersist()
 
     def window_counts(self) -> DataFrame:
         """Messages per group (table, consumer group, window), copies included."""
@@ -57,7 +63,9 @@ class Numbered:
                 .select("_pid", *self.group_cols,
                         (F.col("start_offset") + F.col("_before") - F.col("_first") + F.lit(1))
                         .alias("_base")))
-        out = self.rows.join(broadcast_if_small(base), ["_pid", *self.group_cols])
+        side = broadcast_if_small(base)
+        self._side = (self._side or []) + [side]
+        out = self.rows.join(side, ["_pid", *self.group_cols])
         out = out.withColumn(name, (F.col("_base") + F.col("_local")).cast("long"))
         return out.drop("_pid", "_local", "_base")
 

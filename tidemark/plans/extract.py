@@ -39,6 +39,11 @@ class ExportResult:
     due_windows: int
     windows: tuple[int, int] | None = None
 
+    def release(self) -> None:
+        """Drop this run's cached data (call after its messages and ledger are written)."""
+        self.numbered.release()
+        self.ledger.unpersist()
+
 
 def table_plan(source: Source, group_name: str, n_due: int, progress: DataFrame | None,
                max_windows: int | None, only_progress: bool = False,

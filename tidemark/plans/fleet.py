@@ -269,6 +269,7 @@ def capped_catch_up(spark: SparkSession, data_dir: str, state_dir: str | None =
         store.append_ledger(run.ledger)
         run.messages.write.mode("append").partitionBy("table_name").parquet(f"{root}/delivered")
         store.append_commits(run.ledger.groupBy(*KEY).agg(F.max("end_offset").alias("committed_offset")))
+        run.release()
         run_no += 1
     led = store.ledger()
     first = led.groupBy("table_name").agg(F.min("window_id").alias("_w0"))
