@@ -60,3 +60,36 @@ def test_delay_recommendation_is_within_a_minute(spark, sf):
         assert abs(got[db]["delay_min"] - best) <= 1
         share = sum(w > 60 * got[db]["delay_min"] for w in waits) / len(waits)
         assert got[db]["late_share"] == pytest.approx(share)
+
+
+WINDOW_COUNTS = (
+    "SELECT d.source_db, k, hour(TIMESTAMPTZ '2026-10-01 00:00:00+00' + to_seconds(k * 3600)) AS h, "
+    "count(p.created_at) AS n FROM (SELECT DISTINCT source_db FROM '{sf}/payments.parquet') d CROSS JOIN range(743) r(k) "
+    "LEFT JOIN '{sf}/payments.parquet' p ON p.source_db = d.source_db AND p.created_at BETWEEN "
+    "TIMESTAMPTZ '2026-10-01 00:00:00+00' + to_seconds(k * 3600) AND TIMESTAMPTZ '2026-10-01 00:00:00+00' + "
+    "to_seconds(k * 3600 + 3600) GROUP BY ALL")
+
+
+def test_volume_forecast_means_match_brute_force(spark, sf):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    want = {(db, h): (w, m, mx) for db, h, w, m, mx in con.execute(
+        f"SELECT source_db, h, count(*), avg(n), max(n) FROM ({WINDOW_COUNTS.format(sf=sf)}) GROUP BY ALL").fetchall()}
+    got = arrival.window_volume_forecast(spark, sf).collect()
+    assert len(got) == len(want)
+    for r in got:
+        w, m, mx = want[(r["source_db"], r["hour_of_day"])]
+        assert (r["windows"], r["max_messages"]) == (w, mx)
+        assert r["mean_messages"] == pytest.approx(m)
+        assert r["p95_messages"] <= r["max_messages"]
+
+
+def test_hot_windows_match_brute_force(spark, sf):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    want = con.execute(
+        f"SELECT source_db || '.dbo.payments', k, n FROM (SELECT *, avg(n) OVER (PARTITION BY source_db) AS m "
+        f"FROM ({WINDOW_COUNTS.format(sf=sf)})) WHERE n >= 2 * m").fetchall()
+    got = fleet.hot_window_report(spark, sf, factor=2.0).collect()
+    assert sorted((r["table_name"], r["window_id"], r["messages"]) for r in got) == sorted(want)
+    assert len(want) > 0
