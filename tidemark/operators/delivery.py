@@ -64,11 +64,12 @@ def write_window_files(messages: DataFrame, grid: WindowGrid, path: str) -> None
     """Write messages to a folder partitioned by table and day, one sub-folder per window.
 
     Dynamic partition overwrite replaces exactly the windows being written, so rewriting a window
-    (a retry, a replay) replaces its rows instead of adding copies.
+    (a retry, a replay) replaces its rows instead of adding copies. The messages keep their
+    partitioning: numbered messages are range-partitioned in offset order, so each task writes a
+    few contiguous windows and a hot window is spread over several tasks instead of one.
     """
     out = messages.withColumn("day", grid.window_day_col(F.col("window_id")))
-    (out.repartition("table_name", "day", "window_id")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("table_name", "day", "window_id").parquet(path))
 
 
