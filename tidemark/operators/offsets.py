@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 
 from tidemark.session import broadcast_if_small
 
-# Characters of the payload that join the range-partitioning key; enough to split a group of
-# rows tied on time and key, while keeping the driver's sample of range keys small.
-RANGE_KEY_PAYLOAD_CHARS = 256
+# Characters of the payload that join the range-partitioning key. A prefix keeps the key
+# consistent with the payload order, helps split rows tied on time (sources without keys), and
+# stays short because Spark gathers a sample of range keys on the driver to pick the bounds.
+RANGE_KEY_PAYLOAD_CHARS = 64
 _LOCAL_BITS = 33
 _LOCAL_MASK = (1 << _LOCAL_BITS) - 1
 
