@@ -12,7 +12,7 @@ SCHEMA = ("id long, ts timestamp, note string, amount decimal(10,2), ratio doubl
           "day date, raw binary")
 
 
-def test_types_encode_like_the_contract(spark):
+def test_types_encode_in_the_message_format(spark):
     row = (1, dt.datetime(2024, 1, 1, 0, 0, 0, 123456, tzinfo=dt.timezone.utc), None,
            decimal.Decimal("1.50"), 12345678.9, True, dt.date(2024, 1, 2), bytes([1, 255]))
     got = rows_to_json(spark.createDataFrame([row], SCHEMA)).first()["values"]

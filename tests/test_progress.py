@@ -34,11 +34,12 @@ def commits_of(spark, offsets, table="t", group="g"):
     return spark.createDataFrame(rows, COMMITS)
 
 
-F2 = [(0, -1, 3), (1, 3, 6), (2, 6, 6), (3, 6, 8), (4, 8, 9)]
+# Ledger of five one-minute windows: (window_id, start_offset, end_offset); window 2 is empty.
+FIVE_WINDOWS = [(0, -1, 3), (1, 3, 6), (2, 6, 6), (3, 6, 8), (4, 8, 9)]
 
 
 def test_offset_lookup_never_matches_an_empty_window(spark):
-    led = ledger_of(spark, F2)
+    led = ledger_of(spark, FIVE_WINDOWS)
     got = prog.offset_windows(commits_of(spark, [3, 6, 7]), led).orderBy("offset").collect()
     assert [(r["offset"], r["window_id"]) for r in got] == [(3, 0), (6, 1), (7, 3)]
 
@@ -46,17 +47,17 @@ def test_offset_lookup_never_matches_an_empty_window(spark):
 def test_commit_progress_flags_regressions(spark):
     out = prog.commit_progress(commits_of(spark, [4, 4, 3])).first()
     assert (out["committed_offset"], out["commits"], out["regressions"], out["status"]) == (4, 3, 1, "error")
-    issues = prog.commit_regressions(commits_of(spark, [4, 4, 3, 12]), ledger_of(spark, F2)).collect()
+    issues = prog.commit_regressions(commits_of(spark, [4, 4, 3, 12]), ledger_of(spark, FIVE_WINDOWS)).collect()
     assert sorted((r["commit_seq"], r["issue"]) for r in issues) == [(2, "regression"), (3, "beyond_ledger")]
 
 
 def test_pending_offsets_after_commit(spark):
-    got = prog.pending_offsets(ledger_of(spark, F2), commits_of(spark, [4, 4, 3])).orderBy("offset").collect()
+    got = prog.pending_offsets(ledger_of(spark, FIVE_WINDOWS), commits_of(spark, [4, 4, 3])).orderBy("offset").collect()
     assert [(r["offset"], r["window_id"]) for r in got] == [(5, 1), (6, 1), (7, 3), (8, 3), (9, 4)]
 
 
 def test_pending_offsets_of_a_lost_record_have_no_window(spark):
-    led = ledger_of(spark, [r for r in F2 if r[0] != 1])
+    led = ledger_of(spark, [r for r in FIVE_WINDOWS if r[0] != 1])
     got = prog.pending_offsets(led, commits_of(spark, [2])).orderBy("offset").collect()
     assert [(r["offset"], r["window_id"]) for r in got] == [(3, 0), (4, None), (5, None), (6, None),
                                                            (7, 3), (8, 3), (9, 4)]
@@ -71,7 +72,7 @@ def test_ledger_issues(spark):
 
 
 def test_latest_progress_defaults_for_a_new_group(spark):
-    led = ledger_of(spark, F2)
+    led = ledger_of(spark, FIVE_WINDOWS)
     com = commits_of(spark, [4]).unionByName(commits_of(spark, [-1], group="new"))
     got = {r["group_name"]: r for r in prog.latest_progress(led, com).collect()}
     assert (got["g"]["window_id"], got["g"]["end_offset"], got["g"]["next_window_id"]) == (4, 9, 5)
@@ -79,9 +80,9 @@ def test_latest_progress_defaults_for_a_new_group(spark):
 
 
 def test_grid_consistency(spark):
-    ok = prog.grid_consistency(ledger_of(spark, F2)).first()
+    ok = prog.grid_consistency(ledger_of(spark, FIVE_WINDOWS)).first()
     assert (ok["size_s"], ok["jump_s"], ok["consistent"]) == (60, 60, True)
-    bad = ledger_of(spark, F2).withColumn(
+    bad = ledger_of(spark, FIVE_WINDOWS).withColumn(
         "window_start", F.when(F.col("window_id") == 4, F.col("window_start") + F.expr("INTERVAL 7 SECONDS"))
         .otherwise(F.col("window_start")))
     assert prog.grid_consistency(bad).first()["consistent"] is False
@@ -129,7 +130,7 @@ def test_store_refuses_a_commit_below_the_stored_position(spark, scratch):
 
 def test_gap_repair_rebuilds_a_lost_record(spark):
     from tidemark.plans.recovery import repair_gaps
-    led = ledger_of(spark, [r for r in F2 if r[0] != 1])
+    led = ledger_of(spark, [r for r in FIVE_WINDOWS if r[0] != 1])
     cur = spark.createDataFrame([("t", "g", 1, 3), ("t", "g", 2, 0)],
                                 "table_name string, group_name string, window_id long, current_count long")
     got = repair_gaps(led, cur, {"g": WindowGrid.of(S, 60, 60, 0)}).collect()
