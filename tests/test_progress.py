@@ -136,3 +136,14 @@ def test_gap_repair_rebuilds_a_lost_record(spark):
     got = repair_gaps(led, cur, {"g": WindowGrid.of(S, 60, 60, 0)}).collect()
     assert [(r["window_id"], r["start_offset"], r["end_offset"], r["row_count"], r["repairable"]) for r in got] == [
         (1, 3, 6, 3, True)]
+
+
+def test_ordered_delivery_positions_follow_table_then_offset(spark):
+    from tidemark.operators.delivery import global_positions
+    rows = [("b", 0, "x"), ("a", 1, "y"), ("a", 0, "z"), ("b", 1, "w")]
+    msgs = spark.createDataFrame(rows, "table_name string, offset long, values string")
+    for single in (False, True):
+        out = global_positions(msgs, single_writer=single)
+        got = [(r["position"], r["table_name"], r["offset"]) for r in out.collect()]
+        assert got == [(0, "a", 0), (1, "a", 1), (2, "b", 0), (3, "b", 1)]
+    assert global_positions(msgs, single_writer=True).rdd.getNumPartitions() == 1
