@@ -232,7 +232,11 @@ def file_sink_export(spark: SparkSession, data_dir: str, state_dir: str | None =
 
 
 def replay_verification(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay every window of a fresh export run from its ledger record and compare."""
+    """Replay every window of a fresh export run from its ledger record and compare.
+
+    One row per recorded window, empty ones included: its messages, and whether the replay gave
+    the same offsets with the same payloads.
+    """
     source = fleet_source(payments(spark, data_dir))
     run = export(source, EXPORT_GRID, AS_OF, "export")
     again = replay_windows(source, EXPORT_GRID, "export", run.ledger).messages
@@ -241,10 +245,11 @@ def replay_verification(spark: SparkSession, data_dir: str) -> DataFrame:
     j = a.join(b, KEY + ["offset"], "full_outer").withColumn("window_id", F.coalesce("window_id", "_w2"))
     same = F.col("_a").isNotNull() & F.col("_b").isNotNull() & (F.col("_a") == F.col("_b"))
     per = (j.groupBy("table_name", "window_id").agg(
-        F.count("_a").alias("messages"), F.count(F.lit(1)).alias("_pairs"),
+        F.count("_a").alias("_n"), F.count(F.lit(1)).alias("_pairs"),
         F.sum(F.when(same, 1).otherwise(0)).alias("_same")))
-    return per.select("table_name", "window_id", "messages",
-                      (F.col("_same") == F.col("_pairs")).alias("equal"))
+    return (run.ledger.select("table_name", "window_id").join(per, ["table_name", "window_id"], "left")
+            .select("table_name", "window_id", F.coalesce(F.col("_n"), F.lit(0)).cast("long").alias("messages"),
+                    F.coalesce(F.col("_same") == F.col("_pairs"), F.lit(True)).alias("equal")))
 
 
 def capped_catch_up(spark: SparkSession, data_dir: str, state_dir: str | None = None,

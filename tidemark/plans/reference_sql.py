@@ -110,8 +110,7 @@ TABLE_TO_TOPIC = (f"SELECT table_name, group_name, \"offset\", window_id, \"valu
 FILE_SINK_EXPORT = (f"SELECT table_name, CAST(TIMESTAMPTZ '2026-10-01 00:00:00+00' AT TIME ZONE 'UTC' "
                     f"+ to_seconds(window_id * 3600) AS DATE) AS day, \"offset\", window_id, \"values\" "
                     f"FROM ({EXPORT_MESSAGES})")
-REPLAY_VERIFICATION = (f"SELECT table_name, window_id, count(*) AS messages, true AS equal "
-                       f"FROM ({EXPORT_MESSAGES}) GROUP BY ALL")
+REPLAY_VERIFICATION = f"SELECT table_name, window_id, row_count AS messages, true AS equal FROM ({WINDOW_LEDGER})"
 CAPPED_CATCH_UP = (f"SELECT table_name, window_id // 24 AS run, min(window_id) AS first_window, "
                    f"max(window_id) AS last_window, sum(row_count)::BIGINT AS messages FROM ({WINDOW_LEDGER}) GROUP BY ALL")
 TOP_BUSIEST_WINDOWS = (
