@@ -336,7 +336,43 @@ GRID_CONSISTENCY_CHECK = (
     "(ns = 1 AND sz = floor(sz) AND (nj = 0 OR (nj = 1 AND jp = floor(jp) AND nst = 1))) AS consistent "
     "FROM g LEFT JOIN st USING (table_name, group_name)")
 
+def _seconds(col: str) -> str:
+    """Seconds of a '<integer> <unit>' option, NULL when it does not parse."""
+    t = f"lower(trim({col}))"
+    unit = f"regexp_extract({t}, '^(-?[0-9]+)\\s+([a-z]+)$', 2)"
+    factor = (f"CASE {unit} WHEN 'second' THEN 1 WHEN 'seconds' THEN 1 WHEN 'minute' THEN 60 "
+              f"WHEN 'minutes' THEN 60 WHEN 'hour' THEN 3600 WHEN 'hours' THEN 3600 END")
+    amount = f"TRY_CAST(regexp_extract({t}, '^(-?[0-9]+)\\s+([a-z]+)$', 1) AS BIGINT)"
+    return f"CASE WHEN regexp_matches({t}, '^(-?[0-9]+)\\s+([a-z]+)$') THEN {amount} * {factor} END"
+
+
+VALIDATE_EXTRACT_OPTIONS = (
+    "WITH p AS (SELECT job_name, "
+    "CASE WHEN group_name IS NULL OR trim(group_name) = '' THEN 'default' ELSE trim(group_name) END AS g, "
+    f"CASE WHEN window_size IS NULL THEN 60 ELSE {_seconds('window_size')} END AS sz, "
+    "window_jump IS NULL AS jump_missing, "
+    f"{_seconds('window_jump')} AS jp_parsed, "
+    f"CASE WHEN delay IS NULL THEN 300 ELSE {_seconds('delay')} END AS dl, "
+    "start_time IS NULL AS no_start, "
+    "CASE WHEN regexp_matches(trim(start_time), '^[0-9]+$') THEN TRY_CAST(trim(start_time) AS BIGINT) END AS st, "
+    "lower(trim(coalesce(bounds, 'closed'))) AS b, "
+    "CASE WHEN regexp_matches(trim(coalesce(chunk_rows, '100')), '^[0-9]+$') "
+    "THEN TRY_CAST(trim(coalesce(chunk_rows, '100')) AS INTEGER) END AS ch FROM extract_jobs), "
+    "q AS (SELECT *, coalesce(sz > 0, false) AS sz_ok, "
+    "CASE WHEN jump_missing THEN CASE WHEN coalesce(sz > 0, false) THEN sz END ELSE jp_parsed END AS jp FROM p), "
+    "r AS (SELECT *, coalesce(jp > 0, false) AS jp_ok, coalesce(dl >= 0, false) AS dl_ok, "
+    "(no_start OR st IS NOT NULL) AS st_ok, b IN ('closed', 'half_open') AS b_ok, coalesce(ch > 0, false) AS ch_ok FROM q) "
+    "SELECT job_name, g AS group_name, (sz_ok AND jp_ok AND dl_ok AND st_ok AND b_ok AND ch_ok) AS valid, "
+    "CASE WHEN sz_ok THEN sz END AS window_size_s, CASE WHEN jp_ok THEN jp END AS window_jump_s, "
+    "CASE WHEN dl_ok THEN dl END AS delay_s, "
+    "CASE WHEN st IS NOT NULL THEN to_timestamp(0) + to_microseconds(st * 1000) END AS start_time, "
+    "CASE WHEN b_ok THEN b END AS bounds, CASE WHEN ch_ok THEN ch END AS chunk_rows, "
+    "CASE WHEN NOT sz_ok THEN 'invalid window_size' WHEN NOT jp_ok THEN 'invalid window_jump' "
+    "WHEN NOT dl_ok THEN 'invalid delay' WHEN NOT st_ok THEN 'invalid start_time' "
+    "WHEN NOT b_ok THEN 'invalid bounds' WHEN NOT ch_ok THEN 'invalid chunk_rows' END AS error FROM r")
+
 QUERIES = {
+    "validate_extract_options": VALIDATE_EXTRACT_OPTIONS,
     "replay_offsets": REPLAY_OFFSETS,
     "crash_recovery": CRASH_RECOVERY,
     "resume_extract": RESUME_EXTRACT,
