@@ -7,6 +7,8 @@ and appends commits only after delivery; a commit below the stored position is r
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -101,7 +103,20 @@ class ProgressStore:
         new.unpersist()
 
     def _write(self, df: DataFrame, path: str) -> None:
-        df.write.mode("append").partitionBy(*KEY).parquet(path)
+        """Append under ``group_name=<group>/table_name=<table>``, one write per consumer group.
+
+        Each group writes below its own folder, so streams of different groups can append at the
+        same time without sharing a job's temporary output folder; readers still see both columns.
+        """
+        df = df.persist()
+        groups = [r[0] for r in df.select("group_name").distinct().collect()]
+        if not all(g is not None and re.fullmatch(r"[A-Za-z0-9_.-]+", g) for g in groups):
+            df.write.mode("append").partitionBy(*KEY).parquet(path)
+        else:
+            for g in groups:
+                (df.where(F.col("group_name") == g).drop("group_name")
+                 .write.mode("append").partitionBy("table_name").parquet(f"{path}/group_name={g}"))
+        df.unpersist()
 
 
 COMMIT_SCHEMA_COLUMNS = ["table_name", "group_name", "commit_seq", "batch_start_offset",
