@@ -1,7 +1,7 @@
 """Stored progress: the ledger and the commit log as append-only Parquet tables.
 
-Both tables are partitioned by ``table_name`` and ``group_name``, so every progress query prunes
-to its own table and consumer group. A run writes its ledger records before delivering messages,
+Both tables are laid out as ``group_name=<group>/table_name=<table>``, so every progress query
+prunes to its own consumer group and table, and each group appends through its own write path. A run writes its ledger records before delivering messages,
 and appends commits only after delivery; a commit below the stored position is refused.
 """
 
