@@ -147,3 +147,16 @@ def test_ordered_delivery_positions_follow_table_then_offset(spark):
         got = [(r["position"], r["table_name"], r["offset"]) for r in out.collect()]
         assert got == [(0, "a", 0), (1, "a", 1), (2, "b", 0), (3, "b", 1)]
     assert global_positions(msgs, single_writer=True).rdd.getNumPartitions() == 1
+
+
+def test_lookup_and_explosion_across_bucket_and_chunk_edges(spark):
+    from tidemark.operators.intervals import explode_range, lookup_offsets
+    recs = ledger_of(spark, [(0, -1, 9), (1, 9, 9), (2, 9, 23), (3, 23, 24)])
+    pts = spark.createDataFrame([("t", "g", o) for o in range(-1, 26)], "table_name string, group_name string, o long")
+    got = {r["o"]: r["window_id"] for r in lookup_offsets(pts, recs, ["table_name", "group_name"], "o",
+                                                          ["window_id"], bucket=4).collect()}
+    want = {o: (0 if 0 <= o <= 9 else 2 if 10 <= o <= 23 else 3 if o == 24 else None) for o in range(-1, 26)}
+    assert got == want
+    ranges = spark.createDataFrame([("t", 2, 9), ("u", -1, 0), ("v", 5, 5)], "k string, lo long, hi long")
+    offs = sorted((r["k"], r["offset"]) for r in explode_range(ranges, "lo", "hi", chunk=3).collect())
+    assert offs == [("t", o) for o in range(3, 10)] + [("u", 0)]
