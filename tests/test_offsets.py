@@ -100,3 +100,22 @@ def test_groups_in_one_pass_equal_separate_runs(spark):
         apart_led += r.ledger.collect()
     assert sorted(together.messages.collect()) == sorted(apart_msgs)
     assert sorted(together.ledger.collect()) == sorted(apart_led)
+
+
+@settings(max_examples=6, deadline=None)
+@given(times)
+def test_ledger_tiles_the_offsets(spark, rows):
+    data = [(k, S + dt.timedelta(seconds=s)) for k, s in rows]
+    run = run_edges(spark, spark.createDataFrame(data, "id long, ts timestamp"), size=120, jump=60)
+    led = sorted((r["window_id"], r["start_offset"], r["end_offset"], r["row_count"]) for r in run.ledger.collect())
+    assert [w for w, *_ in led] == list(range(len(led)))
+    prev = -1
+    for _, start, end, n in led:
+        assert start == prev and end - start == n
+        prev = end
+    per_window = {}
+    for r in run.messages.collect():
+        per_window[r["window_id"]] = per_window.get(r["window_id"], 0) + 1
+        assert next(s for w, s, e, _ in led if w == r["window_id"]) < r["offset"] <= \
+            next(e for w, s, e, _ in led if w == r["window_id"])
+    assert all(per_window.get(w, 0) == n for w, _, _, n in led)
