@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.llm.texts import table
@@ -108,7 +109,7 @@ class Encoder:
 def in_parts(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``most_bytes`` of text; a longer text gets a batch of its own."""
     for batch in batches:
-        size = np.cumsum(np.asarray(pa.compute.binary_length(batch[column]).fill_null(0), np.int64)) // most_bytes
+        size = np.cumsum(np.asarray(pc.binary_length(batch[column]).fill_null(0), np.int64)) // most_bytes
         cuts = [0, *(np.flatnonzero(np.diff(size)) + 1), batch.num_rows]
         for a, b in zip(cuts, cuts[1:]):
             if b > a:

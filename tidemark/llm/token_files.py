@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,8 +31,6 @@ PLACES = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens",
 
 def file_system(path: str) -> tuple[pa.fs.FileSystem, str]:
     """The file system of a path or URI, as Hadoop writes them, and the path in it."""
-    import pyarrow.fs
-
     return pyarrow.fs.FileSystem.from_uri(path.replace("file:/", "file:///", 1) if path.startswith("file:/") and path[6:7] != "/" else path)
 
 
