@@ -38,8 +38,8 @@ def drop_site_lines(pages: DataFrame, lines: str, site: str, ratio: float = 0.1,
 
 def html_lines(html: Column) -> Column:
     """The visible text of a web page as lines, broken at every tag; NULL has none."""
-    bare = F.regexp_replace(F.coalesce(html, F.lit("")), r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->", "\n")
-    return F.filter(F.transform(F.split(bare, r"<[^>]*>|\n"), F.trim), lambda x: x != "")
+    breaks = r"(?is)<(?:script|style)\b.*?</(?:script|style)\s*>|<!--.*?-->|<[^>]*>|\n"
+    return F.array_remove(F.transform(F.split(F.coalesce(html, F.lit("")), breaks), lambda x: F.trim(x)), "")
 
 
 def clean_documents(docs: DataFrame, ratio: float = 0.1, least_pages: int = 5) -> DataFrame:

@@ -136,7 +136,7 @@ def mixed_documents(docs: DataFrame, **how) -> DataFrame:
     d = docs.dropDuplicates(["doc_id", "source", "text"]).join(taken, same)
     # Each copy of a row has its own runs; each of its two readings becomes a row.
     d = d.withColumn(runs, F.explode(runs)).withColumn(runs, F.explode(F.array(
-        *[F.filter(runs, lambda r, n=n: r["reading"] == n) for n in (0, 1)]))).where(F.size(runs) > 0)
+        F.filter(runs, lambda r: r["reading"] == 0), F.filter(runs, lambda r: r["reading"] == 1)))).where(F.size(runs) > 0)
     units = F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"), F.lit(0))
     parts = F.transform(F.sort_array(F.transform(runs, lambda r: F.struct(r["first"], r["words"]))),
                         lambda r: F.array_join(F.slice(units, (r["first"] + 1).cast("int"), r["words"].cast("int")), ""))

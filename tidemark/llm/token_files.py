@@ -71,8 +71,6 @@ class SequenceFile:
     """Random access to the sequences of a file; local files are mapped, not read."""
 
     def __init__(self, path: str):
-        import pyarrow.fs
-
         files, inner = file_system(path)
         self.file = pa.ipc.open_file(pa.memory_map(inner) if isinstance(files, pyarrow.fs.LocalFileSystem) else files.open_input_file(inner))
         self.length = self.file.schema.field("ids").type.list_size
