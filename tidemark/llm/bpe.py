@@ -25,8 +25,8 @@ MEAN_CHUNK = 16
 # Bytes that the rolling hash covers.
 HASH_WINDOW = 4
 # Bytes of text encoded at a time, and distinct pieces whose ids one worker keeps.
-BATCH_BYTES = 8_000_000
-KEPT_PIECES = 400_000
+BATCH_BYTES = 4_000_000
+KEPT_PIECES = 250_000
 
 _encoders: dict[str, Encoder] = {}
 
