@@ -20,11 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.llm.texts import table
 
-# A chunk ends where the hash of its last bytes is 0 modulo this; the mean length in bytes.
-MEAN_CHUNK = 16
+# A chunk ends where the hash of its last bytes is 0 modulo this; the mean length in bytes. Short chunks recur most.
+MEAN_CHUNK = 2
 # Bytes that the rolling hash covers.
 HASH_WINDOW = 4
-# Bytes of text encoded at a time, and distinct pieces whose ids one worker keeps.
+# Bytes of text encoded at a time, and distinct pieces whose ids one worker keeps at least; it keeps up to twice as many.
 BATCH_BYTES = 4_000_000
 KEPT_PIECES = 250_000
 
@@ -55,7 +55,11 @@ def pieces(data: np.ndarray, starts: np.ndarray, mean_chunk: int = MEAN_CHUNK) -
     place = np.searchsorted(gaps, cuts)
     left = gaps[place[place > 0] - 1]
     right = gaps[place[place < len(gaps)]]
-    return np.unique(np.concatenate([left, right, starts[starts > 0], [len(data)]]))
+    ends = np.zeros(len(data) + 1, bool)
+    for part in (left, right, starts[starts > 0], len(data)):
+        ends[part] = True
+    ends[0] = False
+    return np.flatnonzero(ends)
 
 
 class Encoder:
@@ -72,6 +76,13 @@ class Encoder:
                 i for x in "abc" for i in self.tokenizer.encode(x, add_special_tokens=False).ids]:
             raise ValueError(f"{path}: the tokenizer keeps white space, so chunks cannot be joined at it")
         self.known: dict[str, np.ndarray] = {}
+        self.older: dict[str, np.ndarray] = {}
+        # A word of ASCII letters reaches the model as it is but for its case, if the whole tokenizer says so for a sample.
+        sample = ["The", "unbelievably", "Zqxj"]
+        self.plain = all(self._word(w) == self.tokenizer.encode(w, add_special_tokens=False).ids for w in sample)
+
+    def _word(self, word: str) -> list[int]:
+        return [t.id for t in self.tokenizer.model.tokenize(word.lower())]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and where each text's ids end. NULL counts as empty."""
@@ -92,15 +103,22 @@ class Encoder:
         return each.take(distinct.indices).flatten().to_numpy(), upto[np.searchsorted(ends, bounds[1:], "left") + (bounds[1:] > 0)]
 
     def _ids_of(self, texts: list[str]) -> list[np.ndarray]:
-        new = [x for x in texts if x not in self.known]
-        if len(self.known) + len(new) > KEPT_PIECES:
-            self.known = {}
-            new = texts
+        if len(self.known) > KEPT_PIECES:
+            self.known, self.older = {}, self.known
+        known, older, new = self.known, self.older, []
+        for x in texts:
+            if x not in known:
+                if x in older:
+                    known[x] = older[x]
+                elif self.plain and (word := x.strip(" \n")).isascii() and word.isalpha():
+                    known[x] = np.array(self._word(word), np.uint32)
+                else:
+                    new.append(x)
         for i in range(0, len(new), 10_000):
             part = new[i: i + 10_000]
             for text, e in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[text] = np.array(e.ids, np.uint32)
-        return [self.known[x] for x in texts]
+                known[text] = np.array(e.ids, np.uint32)
+        return [known[x] for x in texts]
 
     def decode(self, ids: np.ndarray) -> str:
         return self.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
