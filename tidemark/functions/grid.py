@@ -84,7 +84,9 @@ def floor_div(a: Column, b: int) -> Column:
 def micros_of(col: Column, dtype: T.DataType | None = None) -> Column:
     """Epoch microseconds of a timestamp column (``timestamp_ntz`` is read as UTC wall time)."""
     if isinstance(dtype, T.TimestampNTZType):
-        return F.unix_micros(F.to_utc_timestamp(col.cast("timestamp"), F.current_timezone()))
+        # Built from the fields shown, since a cast to ``timestamp`` would go through the session's zone.
+        minutes = F.unix_date(col.cast("date")).cast("long") * 1440 + F.hour(col) * 60 + F.minute(col)
+        return minutes * 60 * MICROS + (F.extract(F.lit("SECOND"), col) * MICROS).cast("long")
     return F.unix_micros(col)
 
 

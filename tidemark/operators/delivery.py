@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.grid import WindowGrid, floor_div
-from tidemark.session import broadcast_if_small
 
 
 def chunk(messages: DataFrame, rows_per_chunk: int, start: int = -1) -> DataFrame:
@@ -52,7 +51,7 @@ def global_positions(messages: DataFrame, single_writer: bool = False) -> DataFr
     sizes = messages.groupBy("table_name").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("table_name").rowsBetween(Window.unboundedPreceding, -1)
     bases = sizes.withColumn("_base", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    out = messages.join(broadcast_if_small(bases), "table_name")
+    out = messages.join(bases, "table_name")
     out = out.withColumn("position", (F.col("_base") + F.col("offset")).cast("long")).drop("_base")
     if single_writer:
         return out.repartition(1).sortWithinPartitions("position")

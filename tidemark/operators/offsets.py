@@ -22,7 +22,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.session import broadcast_if_small
 
 # Characters of the payload that join the range-partitioning key. A prefix keeps the key
 # consistent with the payload order, helps split rows tied on time (sources without keys), and
@@ -64,7 +63,7 @@ class Numbered:
                 .select("_pid", *self.group_cols,
                         (F.col("start_offset") + F.col("_before") - F.col("_first") + F.lit(1))
                         .alias("_base")))
-        side = broadcast_if_small(base)
+        side = base
         self._side = (self._side or []) + [side]
         out = self.rows.join(side, ["_pid", *self.group_cols])
         out = out.withColumn(name, (F.col("_base") + F.col("_local")).cast("long"))

@@ -144,11 +144,12 @@ def grid_consistency(ledger: DataFrame) -> DataFrame:
     w = Window.partitionBy(*KEY).orderBy("window_id")
     start_us, end_us = F.unix_micros("window_start"), F.unix_micros("window_end")
     steps = (led.withColumn("_size", (end_us - start_us) / 1e6)
-             .withColumn("_jump", (start_us - F.lag(start_us).over(w)) / 1e6
-                         / (F.col("window_id") - F.lag("window_id").over(w))))
+             .withColumn("_steps", F.col("window_id") - F.lag("window_id").over(w))
+             .withColumn("_clash", F.coalesce(F.col("_steps") == 0, F.lit(False)))
+             .withColumn("_jump", F.try_divide((start_us - F.lag(start_us).over(w)) / 1e6, F.col("_steps"))))
     per = steps.groupBy(*KEY).agg(
         F.countDistinct("_size").alias("_n_size"), F.min("_size").alias("_size"),
-        F.countDistinct("_jump").alias("_n_jump"), F.min("_jump").alias("_jump"))
+        F.countDistinct("_jump").alias("_n_jump"), F.min("_jump").alias("_jump"), F.max("_clash").alias("_clash"))
     one_jump = (F.col("_n_jump") == 1) & (F.col("_jump") == F.floor("_jump"))
     starts = (steps.join(per.select(*KEY, "_n_jump", F.col("_jump").alias("_j")), KEY)
               .withColumn("_start", F.when(F.col("_n_jump") == 1,
@@ -157,7 +158,8 @@ def grid_consistency(ledger: DataFrame) -> DataFrame:
     out = per.join(starts, KEY)
     size_ok = (F.col("_n_size") == 1) & (F.col("_size") == F.floor("_size"))
     single_window = F.col("_n_jump") == 0
-    consistent = size_ok & (single_window | (one_jump & (F.col("_n_start") == 1)))
+    # Two records of one window with different bounds can't both be on the grid.
+    consistent = ~F.col("_clash") & size_ok & (single_window | (one_jump & (F.col("_n_start") == 1)))
     return out.select(
         *KEY,
         F.when(size_ok, F.col("_size").cast("long")).alias("size_s"),

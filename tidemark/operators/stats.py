@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.offsets import number_messages
-from tidemark.session import broadcast_if_small
 
 TOP_K_SALT_BUCKETS = 64
 
@@ -33,7 +32,7 @@ def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str, qs: li
                                                                + (f.denominator - 1), F.lit(f.denominator)))
                           .cast("long").alias("_rank"))
         targets = t if targets is None else targets.unionByName(t)
-    picked = ranked.join(broadcast_if_small(targets), group_cols + ["_rank"])
+    picked = ranked.join(targets, group_cols + ["_rank"])
     return picked.select(*group_cols, "q", F.col(value_col).alias("value"), "rows")
 
 
@@ -45,7 +44,7 @@ def values_at_rank(df: DataFrame, group_cols: list[str], value_col: str, rank_of
     counts = numbered.window_counts().withColumnRenamed("row_count", "rows").persist()
     ranked = numbered.with_offsets(counts.withColumn("start_offset", F.lit(0)), name="_rank")
     targets = counts.select(*group_cols, "rows", rank_of(F.col("rows")).cast("long").alias("_rank"))
-    picked = ranked.join(broadcast_if_small(targets), group_cols + ["_rank"])
+    picked = ranked.join(targets, group_cols + ["_rank"])
     return picked.select(*group_cols, F.col(value_col).alias("value"), "rows")
 
 

@@ -22,8 +22,7 @@ def time_filter(df: DataFrame, time_col: str, lo, hi) -> DataFrame:
     dtype = df.schema[time_col].dataType
     lo_c, hi_c = F.lit(lo), F.lit(hi)
     if isinstance(dtype, T.TimestampNTZType):
-        lo_c = F.lit(lo.replace(tzinfo=None)).cast("timestamp_ntz")
-        hi_c = F.lit(hi.replace(tzinfo=None)).cast("timestamp_ntz")
+        lo_c, hi_c = (F.lit(x.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz") for x in (lo, hi))
     ts = F.col(f"`{time_col}`")
     return df.where(ts.isNotNull() & (ts >= lo_c) & (ts <= hi_c))
 

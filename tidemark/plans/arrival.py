@@ -13,7 +13,6 @@ from tidemark.functions.grid import micros_of
 from tidemark.operators.stats import exact_quantiles, values_at_rank
 from tidemark.plans.extract import ledger_only
 from tidemark.plans.fleet import AS_OF, EXPORT_GRID, payments, fleet_source
-from tidemark.session import broadcast_if_small
 
 DEFAULT_DELAY_S = 300
 
@@ -65,7 +64,7 @@ def delay_recommendation(spark: SparkSession, data_dir: str, max_late_per_mille:
     allowed = lambda n: F.call_function("div", n * max_late_per_mille, F.lit(1000))
     at = values_at_rank(wait, ["source_db"], "wait_s", lambda n: n - allowed(n))
     pick = at.select("source_db", F.greatest(F.ceil(F.col("value") / 60.0), F.lit(0)).cast("long").alias("delay_min"))
-    share = (wait.join(broadcast_if_small(pick), "source_db").groupBy("source_db", "delay_min").agg(
+    share = (wait.join(pick, "source_db").groupBy("source_db", "delay_min").agg(
         F.avg(F.when(F.col("wait_s") > F.col("delay_min") * 60, 1.0).otherwise(0.0)).alias("late_share")))
     return share.select("source_db", "delay_min", "late_share")
 

@@ -23,7 +23,6 @@ from tidemark.functions.grid import WindowGrid
 from tidemark.operators.ledger import KEY, build_ledger, window_ranges
 from tidemark.operators.offsets import Numbered, number_messages
 from tidemark.operators.windows import assign_windows, group_windows, time_filter
-from tidemark.session import broadcast_if_small
 from tidemark.sources.tables import Source
 
 MESSAGE_COLUMNS = ["table_name", "group_name", "offset", "window_id", "values"]
@@ -92,7 +91,7 @@ def window_messages(source: Source, grid: WindowGrid, group_name: str, plan: Dat
         framed = assign_windows(named, source.time_col, grid, first, last, bounds_cols=bounds_cols)
     else:
         ranges = plan.select(F.col("table_name").alias("_table_name"), "first_window", "last_window")
-        joined = named.join(broadcast_if_small(ranges), "_table_name")
+        joined = named.join(ranges, "_table_name")
         framed = assign_windows(joined, source.time_col, grid, F.col("first_window"),
                                 F.col("last_window"), span=(first, last), bounds_cols=bounds_cols)
     keep = [F.col("_table_name").alias("table_name"), F.lit(group_name).alias("group_name"),
@@ -180,7 +179,7 @@ def group_messages(source: Source, grids: dict[str, WindowGrid], plans: dict[str
             p = plans[g].select(F.col("table_name").alias("_table_name"),
                                 F.col("first_window").alias(f"_first_{g}"), F.col("last_window").alias(f"_last_{g}"))
             wide = p if wide is None else wide.join(p, "_table_name", "full_outer")
-        named = named.join(broadcast_if_small(wide), "_table_name", "left")
+        named = named.join(wide, "_table_name", "left")
         per_row = {g: (F.col(f"_first_{g}"), F.col(f"_last_{g}")) for g in varying}
     framed = group_windows(named, source.time_col, grids, spans, per_row)
     keep = [F.col("_table_name").alias("table_name"), "group_name", "window_id",

@@ -16,6 +16,7 @@ write, a state folder) and returns the job's result as a DataFrame.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ from tidemark.plans.options import job_config, job_configs
 from tidemark.plans.replay import replay_windows
 from tidemark.plans.state import ProgressStore
 from tidemark.sources.jdbc import read_time_sliced
-from tidemark.session import broadcast_if_small, fresh_state_dir
+from tidemark.session import fresh_state_dir
 from tidemark.sources.tables import Source, per_database_tables, time_range_scan
 
 AS_OF = dt.datetime(2026, 11, 1, tzinfo=dt.timezone.utc)
@@ -186,13 +187,17 @@ def consumer_groups(spark: SparkSession, data_dir: str, state_dir: str | None =
     """Export, audit and sampler over the same tables, each with its own grid, offsets and progress.
 
     The three groups share one scan and one numbering pass; ledger records and commits are
-    appended per table and group (the store is partitioned by both).
+    appended per table and group (the store is partitioned by both). Messages are delivered to the
+    state folder after the ledger is written and before anything is committed.
     """
-    store = ProgressStore(spark, state_dir or fresh_state_dir(spark, "groups"))
+    state_dir = state_dir or fresh_state_dir(spark, "groups")
+    store = ProgressStore(spark, state_dir)
     run = export_groups(fleet_source(payments(spark, data_dir)), group_grids(spark, data_dir), AS_OF)
     store.append_ledger(run.ledger)
+    delivered = f"{state_dir}/delivered/{uuid.uuid4().hex}"
+    run.messages.write.parquet(delivered)
     store.append_commits(run.ledger.groupBy(*KEY).agg(F.max("end_offset").alias("committed_offset")))
-    return run.messages
+    return spark.read.schema(run.messages.schema).parquet(delivered)
 
 
 def split_run_equivalence(spark: SparkSession, data_dir: str, state_dir: str | None = None,
@@ -228,7 +233,9 @@ def file_sink_export(spark: SparkSession, data_dir: str, state_dir: str | None =
     path = f"{state_dir or fresh_state_dir(spark, 'files')}/messages"
     msgs = export_messages(spark, data_dir).messages
     write_window_files(msgs, EXPORT_GRID, path)
-    return spark.read.parquet(path).select("table_name", "day", "offset", "window_id", "values")
+    # The folder names carry table, day and window; without a schema Spark would guess their types.
+    schema = msgs.select("table_name", EXPORT_GRID.window_day_col(F.col("window_id")).alias("day"), "offset", "window_id", "values").schema
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def replay_verification(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -297,30 +304,20 @@ def top_busiest_windows(spark: SparkSession, data_dir: str, k: int = 10) -> Data
                       F.col("row_count").alias("messages"))
 
 
-def approx_distinct_accounts(spark: SparkSession, data_dir: str, rsd: float = 0.01,
-                             exact_up_to: int = 200) -> DataFrame:
+def approx_distinct_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages and distinct paying accounts per table and export window.
 
-    Counts come from a HyperLogLog sketch (mergeable, so a hot window costs no single task); for
-    windows the sketch puts at ``exact_up_to`` accounts or fewer, where a register collision would
-    show as an off-by-one, the count is made exact with a distinct aggregate over those windows only.
+    Rows are first counted per account, so every window, hot or not, is counted exactly and in the same way,
+    and no task gathers the rows of a window or of an account.
     """
     rows = payments(spark, data_dir)
     named = rows.select(per_database_tables(rows, "source_db", TABLE_SUFFIX).alias("table_name"),
                         "created_at", "account_id")
     framed = assign_windows(named, "created_at", EXPORT_GRID, 0, EXPORT_GRID.due_windows(AS_OF) - 1,
-                            bounds_cols=False).persist()
+                            bounds_cols=False)
     keys = ["table_name", "window_id"]
-    approx = framed.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.approx_count_distinct("account_id", rsd).cast("long").alias("_approx")).persist()
-    small = approx.where(F.col("_approx") <= exact_up_to).select(*keys)
-    exact = (framed.where(F.col("account_id").isNotNull()).join(broadcast_if_small(small), keys, "left_semi")
-             .select(*keys, "account_id").distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("_exact")))
-    return (approx.join(exact, keys, "left")
-            .select(*keys, "messages",
-                    F.when(F.col("_approx") <= exact_up_to, F.coalesce(F.col("_exact"), F.lit(0)))
-                    .otherwise(F.col("_approx")).cast("long").alias("accounts")))
+    return (framed.groupBy(*keys, "account_id").agg(F.count(F.lit(1)).alias("_rows"))
+            .groupBy(*keys).agg(F.sum("_rows").alias("messages"), F.count("account_id").alias("accounts")))
 
 
 def boundary_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ tables. Ledger rows repeated identically (retried writes) count once everywhere.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,8 +21,8 @@ from tidemark.plans.extract import MESSAGE_COLUMNS, export_groups, ledger_only,
 from tidemark.plans.fleet import (AS_OF, EXPORT_GRID, GROUP_GRIDS, fleet_source, group_grids, payments,
                                   table)
 from tidemark.plans.replay import replay_groups
-from tidemark.plans.state import ProgressStore, rename_path
-from tidemark.session import broadcast_if_small, fresh_state_dir
+from tidemark.plans.state import ProgressStore, path_exists
+from tidemark.session import fresh_state_dir
 from tidemark.sources.tables import per_database_tables
 
 RUN_AS_OF = dt.datetime(2026, 11, 1, 6, 0, tzinfo=dt.timezone.utc)
@@ -102,7 +103,7 @@ def _rows_in_records(spark: SparkSession, data_dir: str, grids: dict[str, Window
     half_open = [g for g, grid in grids.items() if grid.bounds == "half_open"]
     inside_end = F.when(F.col("group_name").isin(half_open), F.col("created_at") < F.col("window_end")) \
         .otherwise(F.col("created_at") <= F.col("window_end"))
-    return (framed.join(broadcast_if_small(recs), KEY + ["window_id"])
+    return (framed.join(recs, KEY + ["window_id"])
             .where((F.col("created_at") >= F.col("window_start")) & inside_end))
 
 
@@ -252,7 +253,12 @@ def ledger_upsert(spark: SparkSession, data_dir: str, state_dir: str | None = No
     """Merge a fresh export run's ledger into the stored one; stored records win, conflicts reported."""
     state_dir = state_dir or fresh_state_dir(spark, "upsert")
     new = ledger_only(fleet_source(payments(spark, data_dir)), EXPORT_GRID, AS_OF, "export")
-    stored = ledger(spark, data_dir).dropDuplicates().select(*LEDGER_COLUMNS)
+    versions = f"{state_dir}/ledger_versions"
+    if path_exists(spark, versions):
+        latest = spark.read.parquet(versions).orderBy(F.desc("written_at")).first()["path"]
+        stored = spark.read.schema(new.select(*LEDGER_COLUMNS).schema).parquet(latest).select(*LEDGER_COLUMNS)
+    else:
+        stored = ledger(spark, data_dir).dropDuplicates().select(*LEDGER_COLUMNS)
     k = KEY + ["window_id"]
     vals = [c for c in LEDGER_COLUMNS if c not in k]
     s = stored.select(*k, F.struct(*vals).alias("_s"))
@@ -262,10 +268,12 @@ def ledger_upsert(spark: SparkSession, data_dir: str, state_dir: str | None = No
     conflicts.select(*k, F.col("_s").alias("stored"), F.col("_n").alias("new")) \
         .write.mode("overwrite").parquet(f"{state_dir}/ledger_conflicts")
     merged = j.select(*k, F.coalesce("_s", "_n").alias("_r")).select(*k, *[F.col(f"_r.{c}") for c in vals])
-    tmp = f"{state_dir}/_ledger_writing"
-    merged.write.mode("overwrite").partitionBy(*KEY).parquet(tmp)
-    rename_path(spark, tmp, f"{state_dir}/ledger")
-    return spark.read.parquet(f"{state_dir}/ledger").select(*LEDGER_COLUMNS)
+    # Each merge writes a version of its own; the record in ledger_versions publishes it in one step.
+    version = f"{state_dir}/ledger/{uuid.uuid4().hex}"
+    merged.write.partitionBy(*KEY).parquet(version)
+    spark.range(1).select(F.lit(version).alias("path"), F.current_timestamp().alias("written_at")) \
+        .coalesce(1).write.mode("append").parquet(f"{state_dir}/ledger_versions")
+    return spark.read.schema(merged.schema).parquet(version).select(*LEDGER_COLUMNS)
 
 
 def repair_gaps(led: DataFrame, current: DataFrame, grids: dict[str, WindowGrid]) -> DataFrame:

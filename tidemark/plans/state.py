@@ -29,15 +29,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def rename_path(spark: SparkSession, src: str, dst: str) -> None:
-    """Rename a folder this library wrote (used to publish a finished write in one step)."""
-    jvm = spark.sparkContext._jvm
-    s, d = jvm.org.apache.hadoop.fs.Path(src), jvm.org.apache.hadoop.fs.Path(dst)
-    fs = s.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.rename(s, d):
-        raise IOError(f"could not publish {src} as {dst}")
-
-
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     if path_exists(spark, path):
         return spark.read.schema(schema).parquet(path)

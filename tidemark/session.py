@@ -1,15 +1,10 @@
-"""Session-level helpers: where shared state lives and how small sides are broadcast."""
+"""Session-level helpers: where shared state lives."""
 
 from __future__ import annotations
 
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest row count a computed side table may have to be broadcast to every executor.
-BROADCAST_MAX_ROWS = 2_000_000
-
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``)."""
@@ -27,12 +22,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_state_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the checkpoint root for one run's ledger, commits and sinks."""
     return f"{checkpoint_root(spark)}/tidemark-{label}-{uuid.uuid4().hex[:12]}"
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast a computed side table only after checking its size; otherwise join it normally.
-
-    The side is persisted first, so the size check and the join read the same rows.
-    """
-    df = df.persist()
-    return F.broadcast(df) if df.count() <= max_rows else df
