@@ -35,11 +35,12 @@ def file_system(path: str) -> tuple[pa.fs.FileSystem, str]:
 
 
 class SequenceWriter:
-    """Writes a stream of ids to ``path`` as fixed-length sequences."""
+    """Writes a stream of ids to ``path`` as fixed-length sequences, in two bytes an id if the vocabulary allows."""
 
-    def __init__(self, path: str, length: int = LENGTH):
+    def __init__(self, path: str, length: int = LENGTH, vocabulary: int = 1 << 32):
         files, inner = file_system(path)
-        self.schema = pa.schema([("ids", pa.list_(pa.uint32(), length)), ("mask", pa.list_(pa.uint8(), length))])
+        self.kind = np.uint16 if vocabulary <= 1 << 16 else np.uint32
+        self.schema = pa.schema([("ids", pa.list_(pa.from_numpy_dtype(self.kind), length)), ("mask", pa.list_(pa.bool_(), length))])
         self.length, self.rest, self.total = length, [], 0
         self.out = files.open_output_stream(inner)
         self.writer = pa.ipc.new_file(self.out, self.schema)
@@ -55,8 +56,8 @@ class SequenceWriter:
             self.rest = [ids[whole:]]
 
     def _batch(self, ids: np.ndarray, real: int) -> None:
-        mask = (np.arange(len(ids)) < real).astype(np.uint8)
-        columns = [pa.FixedSizeListArray.from_arrays(pa.array(x), self.length) for x in (ids.astype(np.uint32), mask)]
+        mask = np.arange(len(ids)) < real
+        columns = [pa.FixedSizeListArray.from_arrays(pa.array(x), self.length) for x in (ids.astype(self.kind), mask)]
         self.writer.write_batch(pa.RecordBatch.from_arrays(columns, schema=self.schema))
 
     def close(self) -> None:
@@ -77,9 +78,9 @@ class SequenceFile:
         self.last: tuple[int, np.ndarray] = (-1, np.zeros(0, np.uint32))
 
     def sequence(self, number: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and mask of one sequence, as views of the file."""
+        """Ids, a view of the file, and mask of one sequence."""
         batch, row = self.file.get_batch(number // BATCH), number % BATCH
-        return tuple(batch[c].values.to_numpy()[row * self.length: (row + 1) * self.length] for c in ("ids", "mask"))
+        return tuple(batch[c].values[row * self.length: (row + 1) * self.length].to_numpy(zero_copy_only=c == "ids") for c in ("ids", "mask"))
 
     def tokens(self, start: int, count: int) -> np.ndarray:
         """The ids from ``start`` on in the file's stretch of the stream."""
@@ -107,7 +108,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
             if writer is None:
                 files, inner = file_system(folder)
                 files.create_dir(inner, recursive=True)
-                writer, at = SequenceWriter(f"{path}.arrow", length), 0
+                writer, at = SequenceWriter(f"{path}.arrow", length, max(end_id + 1, enc.tokenizer.get_vocab_size())), 0
                 out = files.open_output_stream(f"{inner}/{path.rsplit('/', 1)[1]}.docs.arrow")
                 places = pa.ipc.new_file(out, PLACES)
             ids, ends = enc.encode(batch["text"])
