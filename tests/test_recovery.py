@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from tidemark.functions.grid import WindowGrid
 from tidemark.operators.delivery import write_window_files
 from tidemark.plans.state import ProgressStore
+from tidemark.streaming.jobs import parquet_reader
 from tidemark.streaming.pipeline import StreamExport, batch_file_sink
 
 GRID = WindowGrid.of("2026-10-01", 3600, 3600, 300)
 
 
 def sensor_stream(spark, sf_small, root, sink):
-    return StreamExport(spark, f"{sf_small}/sensor_readings.parquet", "read_at", ("reading_id",), GRID, "hourly",
-                        f"{root}/progress", f"{root}/checkpoint", sink, table_name=lambda df: F.lit("sensor"),
-                        windows_per_partition=48)
+    return StreamExport(spark, parquet_reader(spark, f"{sf_small}/sensor_readings.parquet"), "read_at", ("reading_id",),
+                        GRID, "hourly", f"{root}/progress", f"{root}/checkpoint", sink, table_name=F.lit("sensor"))
 
 
 def test_crash_between_ledger_and_sink_then_restart(spark, sf_small, scratch):

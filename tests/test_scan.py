@@ -19,8 +19,8 @@ def test_sliced_read_equals_one_read(spark, sf_small):
 def test_slice_predicates_are_disjoint_and_quoted():
     preds = time_slice_predicates('created"at', dt.datetime(2026, 10, 1), dt.datetime(2026, 10, 3), 2)
     assert preds == [
-        "\"created\"\"at\" < TIMESTAMP '2026-10-02 00:00:00.000000'",
-        "\"created\"\"at\" >= TIMESTAMP '2026-10-02 00:00:00.000000'",
+        "\"created\"\"at\" < {ts '2026-10-02 00:00:00'}",
+        "\"created\"\"at\" >= {ts '2026-10-02 00:00:00'}",
         "\"created\"\"at\" IS NULL"]
 
 

@@ -1,8 +1,9 @@
 """Stored progress: the ledger and the commit log as append-only Parquet tables.
 
 Both tables are laid out as ``group_name=<group>/table_name=<table>``, so every progress query
-prunes to its own consumer group and table, and each group appends through its own write path. A run writes its ledger records before delivering messages,
-and appends commits only after delivery; a commit below the stored position is refused.
+prunes to its own consumer group and table, and each group appends through its own write path. A run
+writes its ledger records before delivering messages, and appends commits only after delivery; a
+commit below the stored position is refused.
 """
 
 from __future__ import annotations
@@ -21,6 +22,9 @@ LEDGER_SCHEMA = ("table_name string, group_name string, window_id long, window_s
 COMMIT_SCHEMA = ("table_name string, group_name string, commit_seq long, batch_start_offset long, "
                  "committed_offset long, committed_at timestamp")
 
+CHANGED_SCHEMA = ("table_name string, group_name string, window_id long, start_offset long, end_offset long, "
+                  "row_count long, current_count long, reported_at timestamp")
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any Hadoop-compatible file system."""
@@ -43,6 +47,7 @@ class ProgressStore:
         self.root = root.rstrip("/")
         self.ledger_path = f"{self.root}/ledger"
         self.commits_path = f"{self.root}/commits"
+        self.changed_path = f"{self.root}/changed_windows"
 
     def ledger(self) -> DataFrame:
         return read_or_empty(self.spark, self.ledger_path, LEDGER_SCHEMA)
@@ -71,6 +76,15 @@ class ProgressStore:
         out = records.select(*LEDGER_COLUMNS).withColumn("written_at", F.current_timestamp())
         self._write(out, self.ledger_path)
 
+    def report_changed(self, windows: DataFrame) -> None:
+        """List recorded, undelivered windows whose rows changed, so that their offsets no longer fit."""
+        if not windows.isEmpty():
+            windows.withColumn("reported_at", F.current_timestamp()).write.mode("append").parquet(self.changed_path)
+
+    def changed_windows(self) -> DataFrame:
+        """The windows reported as changed; each needs a decision on how its messages are to be sent."""
+        return read_or_empty(self.spark, self.changed_path, CHANGED_SCHEMA)
+
     def append_commits(self, delivered: DataFrame) -> None:
         """Commit each (table, group)'s newest delivered offset; going back is an error.
 

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.grid import from_micros, to_micros
+from tidemark.functions.grid import MICROS, from_micros, to_micros
 
 
 def quote_identifier(name: str, quote: str = '"') -> str:
@@ -23,17 +23,20 @@ def quote_identifier(name: str, quote: str = '"') -> str:
 
 
 def slice_bounds(lo, hi, slices: int) -> list[dt.datetime]:
-    """``slices + 1`` boundaries from ``lo`` to ``hi``, whole microseconds."""
+    """``slices + 1`` boundaries from ``lo`` to ``hi``, cut down to whole seconds."""
     a, b = to_micros(lo), to_micros(hi)
     if slices < 1 or b <= a:
         raise ValueError("need at least one slice over a non-empty range")
-    return [from_micros(a + (b - a) * i // slices) for i in range(slices + 1)]
+    return [from_micros((a + (b - a) * i // slices) // MICROS * MICROS) for i in range(slices + 1)]
 
 
 def time_slice_predicates(time_col: str, lo, hi, slices: int, quote: str = '"') -> list[str]:
-    """Disjoint SQL predicates that together cover every row, NULL times included."""
+    """Disjoint SQL predicates that together cover every row, NULL times included.
+
+    Times are JDBC escapes, which each driver turns into its database's own syntax.
+    """
     col = quote_identifier(time_col, quote)
-    cuts = [f"TIMESTAMP '{b.strftime('%Y-%m-%d %H:%M:%S.%f')}'" for b in slice_bounds(lo, hi, slices)]
+    cuts = [f"{{ts '{b.strftime('%Y-%m-%d %H:%M:%S')}'}}" for b in slice_bounds(lo, hi, slices)]
     preds = []
     for i in range(slices):
         parts = []
