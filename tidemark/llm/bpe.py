@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import hashlib
 import os
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
+from string import ascii_lowercase, ascii_uppercase, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +26,9 @@ from tidemark.llm.texts import table
 MEAN_CHUNK = 2
 # Bytes that the rolling hash covers.
 HASH_WINDOW = 4
-# Bytes of text encoded at a time, and distinct pieces whose ids one worker keeps at least; it keeps up to twice as many.
+# Bytes of text encoded at a time, and distinct pieces after which a worker keeps only those that it still meets.
 BATCH_BYTES = 4_000_000
-KEPT_PIECES = 250_000
+KEPT_PIECES = 400_000
 
 _encoders: dict[str, Encoder] = {}
 
@@ -38,11 +40,12 @@ def encoder(path: str) -> Encoder:
     return _encoders[path]
 
 
-def pieces(data: np.ndarray, starts: np.ndarray, mean_chunk: int = MEAN_CHUNK) -> np.ndarray:
+def pieces(data: np.ndarray, starts: np.ndarray, mean_chunk: int = MEAN_CHUNK, marks: str = "") -> np.ndarray:
     """Ends of the pieces that are encoded separately, for texts laid end to end in ``data``.
 
     ``starts`` are the texts' first bytes. Every content-defined cut inside a word makes a piece of that
-    word (the repaired join); the text between two repaired joins is the rest of a chunk.
+    word (the repaired join); the text between two repaired joins is the rest of a chunk. A piece also
+    ends between an ASCII letter and one of ``marks``, which the tokenizer never joins to it.
     """
     white = (data == 32) | ((data >= 9) & (data <= 13))
     rolling = np.zeros(len(data), np.uint32)
@@ -58,6 +61,10 @@ def pieces(data: np.ndarray, starts: np.ndarray, mean_chunk: int = MEAN_CHUNK) -
     ends = np.zeros(len(data) + 1, bool)
     for part in (left, right, starts[starts > 0], len(data)):
         ends[part] = True
+    if marks:
+        mark, letter = np.zeros(256, bool), np.zeros(256, bool)
+        mark[list(marks.encode())] = letter[list((ascii_lowercase + ascii_uppercase).encode())] = True
+        ends[1:-1] |= letter[data[:-1]] & mark[data[1:]]
     ends[0] = False
     return np.flatnonzero(ends)
 
@@ -72,14 +79,24 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        if self.tokenizer.encode("a b\t\n c", add_special_tokens=False).ids != [
-                i for x in "abc" for i in self.tokenizer.encode(x, add_special_tokens=False).ids]:
+        if self._whole("a b\t\n c") != [i for x in "abc" for i in self._whole(x)]:
             raise ValueError(f"{path}: the tokenizer keeps white space, so chunks cannot be joined at it")
-        self.known: dict[str, np.ndarray] = {}
-        self.older: dict[str, np.ndarray] = {}
         # A word of ASCII letters reaches the model as it is but for its case, if the whole tokenizer says so for a sample.
         sample = ["The", "unbelievably", "Zqxj"]
-        self.plain = all(self._word(w) == self.tokenizer.encode(w, add_special_tokens=False).ids for w in sample)
+        self.plain = all(self._word(w) == self._whole(w) for w in sample)
+        # Punctuation that is split from a letter before it. An apostrophe may begin an ending such as 's, and no special token may be cut.
+        joined = "'" + "".join(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
+        self.marks = "".join(p for p in punctuation if p not in joined and all(
+            self._whole(w + p + after) == self._whole(w) + self._whole(p + after) for w in sample for after in ("", "s", p)))
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start with no pieces. The ids of piece i are ``ids[ends[i]:ends[i + 1]]``."""
+        self.places: dict[str, int] = {}
+        self.ids, self.ends = array("I"), array("q", [0])
+
+    def _whole(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def _word(self, word: str) -> list[int]:
         return [t.id for t in self.tokenizer.model.tokenize(word.lower())]
@@ -92,33 +109,42 @@ class Encoder:
             return np.zeros(0, np.uint32), np.zeros(len(texts), np.int64)
         data = np.frombuffer(texts.buffers()[2], np.uint8)[bounds[0]: bounds[-1]]
         bounds = bounds - bounds[0]
-        ends = pieces(data, bounds[:-1][np.diff(bounds) > 0])
+        ends = pieces(data, bounds[:-1][np.diff(bounds) > 0], marks=self.marks)
         cut = pa.LargeStringArray.from_buffers(len(ends), pa.py_buffer(np.concatenate([[0], ends]).astype(np.int64)), pa.py_buffer(data))
         distinct = cut.dictionary_encode()
-        ids = self._ids_of(distinct.dictionary.to_pylist())
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        each = pa.LargeListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]), np.concatenate(ids))
-        order = distinct.indices.to_numpy()
-        upto = np.concatenate([[0], np.cumsum(lengths[order])])
-        return each.take(distinct.indices).flatten().to_numpy(), upto[np.searchsorted(ends, bounds[1:], "left") + (bounds[1:] > 0)]
-
-    def _ids_of(self, texts: list[str]) -> list[np.ndarray]:
-        if len(self.known) > KEPT_PIECES:
-            self.known, self.older = {}, self.known
-        known, older, new = self.known, self.older, []
+        order = self._places_of(distinct.dictionary.to_pylist())[distinct.indices.to_numpy()]
+        known = np.array(self.ends)
+        each = pa.LargeListArray.from_arrays(known, np.array(self.ids))
+        upto = np.concatenate([[0], np.cumsum(np.diff(known)[order])])
+        return each.take(pa.array(order)).flatten().to_numpy(), upto[np.searchsorted(ends, bounds[1:], "left") + (bounds[1:] > 0)]
+
+    def _places_of(self, texts: list[str]) -> np.ndarray:
+        """Where the ids of these distinct pieces lie; pieces that aren't known yet are encoded."""
+        if len(self.places) > KEPT_PIECES:
+            # Keep what this batch uses again.
+            places, ids, ends = self.places, self.ids, self.ends
+            self._forget()
+            for x in texts:
+                if x in places:
+                    self._add(x, ids[ends[places[x]]: ends[places[x] + 1]])
+        places, rest = self.places, []
         for x in texts:
-            if x not in known:
-                if x in older:
-                    known[x] = older[x]
-                elif self.plain and (word := x.strip(" \n")).isascii() and word.isalpha():
-                    known[x] = np.array(self._word(word), np.uint32)
+            if x not in places:
+                word = x.strip(" \n")
+                if self.plain and word.isascii() and word.isalpha():
+                    self._add(x, self._word(word))
                 else:
-                    new.append(x)
-        for i in range(0, len(new), 10_000):
-            part = new[i: i + 10_000]
-            for text, e in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                known[text] = np.array(e.ids, np.uint32)
-        return [known[x] for x in texts]
+                    rest.append(x)
+        for i in range(0, len(rest), 10_000):
+            part = rest[i: i + 10_000]
+            for x, e in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                self._add(x, e.ids)
+        return np.fromiter(map(places.__getitem__, texts), np.int64, len(texts))
+
+    def _add(self, text: str, ids: Iterable[int]) -> None:
+        self.places[text] = len(self.places)
+        self.ids.extend(ids)
+        self.ends.append(len(self.ids))
 
     def decode(self, ids: np.ndarray) -> str:
         return self.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
