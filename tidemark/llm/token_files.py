@@ -146,7 +146,8 @@ def read_documents(files: DataFrame) -> DataFrame:
                             [docs["doc_id"], pa.array(docs["start"].to_numpy() + row["start"]), docs["n_tokens"], pa.array(crc, pa.int64())],
                             ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return files.select("file", "start").repartition("file").mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    # One task a file: with a number given, Spark doesn't merge these few short rows into one task.
+    return files.select("file", "start").repartition(max(1, files.count())).mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
