@@ -50,6 +50,14 @@ def test_site_lines_go_only_where_they_are_frequent(spark):
     assert got[99] == ["menu"]
 
 
+def test_small_sites_lose_their_repeated_lines(spark):
+    rows = [(0, "a", ["menu", "one"]), (1, "a", ["menu", "two"]), (2, "b", ["menu", "copied"]), (3, "b", ["menu", "copied"]),
+            (4, "b", ["menu", "own"]), (5, "c", ["menu", "alone"]), (6, "d", ["menu", "copied"]), (7, "d", ["menu", "copied"])]
+    pages = spark.createDataFrame(rows, "id long, site string, lines array<string>")
+    got = {r.id: r.lines for r in line_dedup.drop_site_lines(pages, "lines", "site").collect()}
+    assert got == {0: ["one"], 1: ["two"], 2: ["copied"], 3: ["copied"], 4: ["own"], 5: ["menu", "alone"], 6: ["menu", "copied"], 7: ["menu", "copied"]}
+
+
 def test_html_lines(spark):
     html = "<html><style>p{}</style><p>One <b>two</b></p><!-- no --><script>var t='</p>'</script>three\nfour"
     got = spark.createDataFrame([(html,), (None,)], "h string").select(line_dedup.html_lines(F.col("h")).alias("x")).collect()

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from tidemark.llm.texts import fresh_name, table
 
 
-def drop_site_lines(pages: DataFrame, lines: str, site: str, ratio: float = 0.1, least_pages: int = 5) -> DataFrame:
+def drop_site_lines(pages: DataFrame, lines: str, site: str, ratio: float = 0.1, least_pages: int = 2) -> DataFrame:
     """``pages`` with the boilerplate removed from its column ``lines``, an array of strings.
 
     A line goes if over ``ratio`` of its site's pages and at least ``least_pages`` pages hold it; lines
     are compared without the spaces around them, and every repeat in a page goes too. Blank lines stay.
-    Rows with a NULL site keep their lines, and NULL lines stay NULL. Repeated rows count as pages.
+    Rows with a NULL site keep their lines, and NULL lines stay NULL. Pages of a site with the same lines count
+    as one page, so a copied page keeps its text.
 
     At most (mean lines per page) / ``ratio`` lines of a site can pass the ratio, so each site's list
     is short whatever its size. Lines are counted by 64-bit hash before any text moves.
@@ -25,7 +26,7 @@ def drop_site_lines(pages: DataFrame, lines: str, site: str, ratio: float = 0.1,
     keys = F.transform(F.col(lines), lambda x: F.xxhash64(F.trim(x)))
     host, boiler = fresh_name(pages.columns, "_site"), fresh_name(pages.columns, "_boilerplate")
     seen = pages.select(F.col(site).alias(host), F.array_distinct(F.filter(keys, lambda k: k != F.xxhash64(F.lit("")))).alias("keys")) \
-        .where(F.col(host).isNotNull())
+        .where(F.col(host).isNotNull()).distinct()
     totals = seen.groupBy(host).agg(F.count("*").alias("total")).where(F.col("total") >= least_pages)
     counts = seen.select(host, F.explode("keys").alias("key")).groupBy(host, "key").agg(F.count("*").alias("n")) \
         .where(F.col("n") >= least_pages)
@@ -42,7 +43,7 @@ def html_lines(html: Column) -> Column:
     return F.array_remove(F.transform(F.split(F.coalesce(html, F.lit("")), breaks), lambda x: F.trim(x)), "")
 
 
-def clean_documents(docs: DataFrame, ratio: float = 0.1, least_pages: int = 5) -> DataFrame:
+def clean_documents(docs: DataFrame, ratio: float = 0.1, least_pages: int = 2) -> DataFrame:
     """``docs`` without the lines that their ``source`` repeats; ``n_chars`` follows the text."""
     lines = fresh_name(docs.columns, "_lines")
     cut = drop_site_lines(docs.withColumn(lines, F.split("text", "\n")), lines, "source", ratio, least_pages)
