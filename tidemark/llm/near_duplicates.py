@@ -11,7 +11,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -24,9 +26,9 @@ from tidemark.llm.bpe import in_parts
 from tidemark.llm.texts import SPACE, table
 
 SHINGLE_WORDS = 5
-# Two sets with a similarity of 0.85 share no band with a chance of (1 - 0.85 ** ROWS) ** BANDS = 2e-7.
-BANDS, ROWS = 48, 8
-REGISTERS = BANDS * ROWS
+REGISTERS = 384
+# Chance that two sets whose similarity is just at the limit share no band and are never compared.
+MISSED = 2.5e-7
 MANTISSA = 10
 # Chance that registers of unrelated sets agree: equal leading zeros (1 in 3) and equal mantissas.
 COLLISION = 2.0 ** -MANTISSA / 3
@@ -84,16 +86,28 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     return registers
 
 
-def bands(registers: np.ndarray) -> np.ndarray:
+@cache
+def layout(percent: int) -> tuple[int, int]:
+    """Number of bands and registers in each: the longest bands that miss a pair at the limit with a chance of MISSED at most."""
+    for rows in range(REGISTERS, 0, -1):
+        shared = min(percent / 100, 1 - 1e-9) ** rows
+        count = max(1, math.ceil(math.log(MISSED) / math.log1p(-shared))) if shared > 1e-9 else REGISTERS + 1
+        if count * rows <= REGISTERS:
+            return count, rows
+    raise ValueError(f"a limit of {percent} % is too low to find all pairs")
+
+
+def bands(registers: np.ndarray, percent: int) -> np.ndarray:
     """One 64-bit key per band of registers."""
-    return _mix((_mix(registers.astype(np.uint64) + _MIX)).reshape(BANDS, ROWS).sum(1), 3)
+    count, rows = layout(percent)
+    return _mix((_mix(registers.astype(np.uint64) + _MIX))[: count * rows].reshape(count, rows).sum(1), 3)
 
 
-def _sketched(docs: DataFrame) -> DataFrame:
+def _sketched(docs: DataFrame, percent: int) -> DataFrame:
     """doc_id, text_hash, n_shingles, set_a and set_b (128 bits that name the set), bands."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_parts(batches, "text"):
-            rows = [(len(s), int(_mix(s, 4).sum().view(np.int64)), int(_mix(s, 5).sum().view(np.int64)), bands(sketch(s)).view(np.int64))
+            rows = [(len(s), int(_mix(s, 4).sum().view(np.int64)), int(_mix(s, 5).sum().view(np.int64)), bands(sketch(s), percent).view(np.int64))
                     if len(s) else (0, None, None, None) for s in shingle_sets(batch["text"])]
             n, a, b, keys = zip(*rows)
             yield pa.RecordBatch.from_arrays(
@@ -163,7 +177,7 @@ def find_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     component_id). A text of fewer than five words is one shingle; a NULL text or one without words has none and no links.
     Rows with equal ids and texts are all kept or all dropped; a NULL id never names a group unless all its rows have none.
     """
-    rows = _sketched(docs).checkpoint()
+    rows = _sketched(docs, percent).checkpoint()
     sets = rows.where("n_shingles > 0").groupBy("set_a", "set_b").agg(
         F.min("doc_id").alias("first_id"), F.min(F.struct("doc_id", "text_hash")).alias("sample"), F.first("bands").alias("bands")) \
         .checkpoint().withColumn("id", F.monotonically_increasing_id())  # fixed, since the rows are stored
