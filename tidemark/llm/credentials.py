@@ -41,6 +41,8 @@ HEX = re.compile("[0-9a-f]{32,}")
 CONTEXT = re.compile(_either_case("(?:pass(?:word|phrase|code|wd)?|pwd|secret|token|credentials?|auth|bearer|api[_-]?key|private[_-]?key|access[_-]?key)")
                      + r"""["']?\x20*(?:[:=]|=>)\x20*["']?([^\s"'<>,;]{6,})""")
 KINDS = ["assign", "access", "hex", "guess"]
+# log10 of the guesses that make a value a secret: those for eight random characters.
+LEAST_LOG10 = 8.0
 
 
 def _parts(value: str) -> Iterator[tuple[int, int, float]]:
@@ -85,7 +87,7 @@ def guesses_log10(value: str) -> float:
     return least[-1]
 
 
-def find_secrets(text: str, least_log10: float = 10.0) -> list[tuple[int, int, str]]:
+def find_secrets(text: str, least_log10: float = LEAST_LOG10) -> list[tuple[int, int, str]]:
     """Secrets as (start, end, kind) in code points, by start and then by kind in the order of KINDS.
 
     ``guess`` marks the value itself, found in a credential's place and needing 10 ** ``least_log10`` guesses.
@@ -100,7 +102,7 @@ def find_secrets(text: str, least_log10: float = 10.0) -> list[tuple[int, int, s
     return sorted(found, key=lambda x: (x[0], KINDS.index(x[2]), x[1]))
 
 
-def scan_secrets(docs: DataFrame, least_log10: float = 10.0) -> DataFrame:
+def scan_secrets(docs: DataFrame, least_log10: float = LEAST_LOG10) -> DataFrame:
     """Secrets in ``text`` for each row of ``docs``.
 
     Returns doc_id, the counts n_assign, n_access, n_hex and n_guess, base_sha256 (of the spans of the
