@@ -1,15 +1,16 @@
 """Toxicity by compression distance.
 
 Two zstandard dictionaries are made, one from ordinary text and one from text that sets toxic documents
-apart. A window (one word with the space around it) that compresses much better with the toxic
-dictionary than with the ordinary one is toxic, and a document is as toxic as its worst window. A
-rising curve, fitted on labelled documents, turns that distance into a probability.
+apart. A word that compresses much better with the toxic dictionary than with the ordinary one is a
+sign of toxic text, and the signs of a document's different words add up. A rising curve, fitted on
+labelled documents, turns that sum into a probability.
 """
 
 from __future__ import annotations
 
-import random
+import zlib
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -20,42 +21,50 @@ from pyspark.sql import functions as F
 from tidemark.llm.bpe import in_parts
 from tidemark.llm.texts import SPACE, table, words
 
-# Bytes that stand for one byte of text. Windows are short, and zstandard needs about ten bytes for any
-# match; wider letters make the length of a four-letter word measurable.
-WIDTH = 4
-LEVEL = 9
+# Words are short, and zstandard needs about ten bytes for any match. Four bytes for each byte of text make the length of a
+# four-letter word measurable. The level is one that finds the longest match among words with the same beginning.
+LEVEL = 15
+# Distance that ordinary words reach by chance; only what is above it counts.
+CHANCE = 0.25
 # Labelled documents to learn from, words in the toxic dictionary, and words that both dictionaries share.
 SAMPLE_DOCS = 20_000
 TOXIC_WORDS = 250
 SHARED_WORDS = 300
-# Windows whose distance one worker keeps.
-KEPT_WINDOWS = 500_000
+# Words whose distance one worker keeps.
+KEPT_WORDS = 500_000
 # Steps of the calibration curve.
 STEPS = 50
 
 
 class Distance:
-    """Compression distance of a window: 1 - (length with the toxic dictionary) / (length with the ordinary one)."""
+    """Compression distance of a word: 1 - (length with the toxic dictionary) / (length with the ordinary one)."""
 
     def __init__(self, shared: list[str], toxic: list[str], ordinary: list[str]):
         import zstandard
 
-        mixed = random.Random(7)
-        self.wide = [bytes(mixed.randrange(256) for _ in range(WIDTH)) for _ in range(256)]
         how = zstandard.ZstdCompressionParameters.from_level(
-            LEVEL, format=zstandard.FORMAT_ZSTD1_MAGICLESS, write_content_size=0, write_checksum=0, write_dict_id=0)
+            LEVEL, source_size=256, dict_size=32_768, format=zstandard.FORMAT_ZSTD1_MAGICLESS, write_content_size=0, write_checksum=0, write_dict_id=0)
         # The end of a dictionary is what short inputs reach first, so the words that differ stand there.
-        self.toxic, self.ordinary = (zstandard.ZstdCompressor(compression_params=how, dict_data=zstandard.ZstdCompressionDict(
-            b"".join(self.widen(w) for w in shared + own), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
-            for own in (toxic[::-1] or ordinary, ordinary))
+        self.toxic, self.ordinary = (self._compressor(shared + own, how) for own in (toxic[::-1] or ordinary, ordinary))
         self.known: dict[str, float] = {}
 
+    def _compressor(self, known: list[str], how):
+        import zstandard
+
+        data = zstandard.ZstdCompressionDict(b"".join(map(self.widen, known)), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        data.precompute_compress(compression_params=how)
+        return zstandard.ZstdCompressor(compression_params=how, dict_data=data)
+
     def widen(self, word: str) -> bytes:
-        return b"".join(self.wide[b] for b in f" {word} ".encode())
+        """Four bytes for each byte of the word and the space after it, which depend on all bytes before.
+
+        So two words match as far as they begin alike, and not where they share a syllable.
+        """
+        return b"".join(x.to_bytes(4, "little") for x in accumulate(f"{word} ".encode(), lambda x, b: zlib.crc32(bytes((b,)), x), initial=0))[4:]
 
     def __call__(self, word: str) -> float:
         if word not in self.known:
-            if len(self.known) >= KEPT_WINDOWS:
+            if len(self.known) >= KEPT_WORDS:
                 self.known.clear()
             x = self.widen(word)
             self.known[word] = max(0.0, 1 - len(self.toxic.compress(x)) / len(self.ordinary.compress(x)))
@@ -63,7 +72,7 @@ class Distance:
 
 
 def add_distance(docs: DataFrame, dictionaries: dict) -> DataFrame:
-    """``docs`` with ``distance``, that of the worst window in ``text``; 0 for NULL and empty texts."""
+    """``docs`` with ``distance``, from 0 to 1: it rises with the sum over the different words of ``text``; 0 for NULL and empty texts."""
     schema = docs.withColumn("distance", F.lit(0.0)).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,10 +80,12 @@ def add_distance(docs: DataFrame, dictionaries: dict) -> DataFrame:
         for batch in in_parts(batches, "text"):
             split = pc.split_pattern_regex(pc.ascii_lower(batch["text"].fill_null("")), SPACE)
             each = split.flatten().dictionary_encode()
-            of = np.array([distance(w) if w else 0.0 for w in each.dictionary.to_pylist()])
-            ends = split.offsets.to_numpy()
-            worst = np.maximum.reduceat(of[each.indices.to_numpy()], ends[:-1] - ends[0])  # every text has a part, if only ""
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(worst)], [*batch.schema.names, "distance"])
+            of = np.array([max(0.0, distance(w) - CHANCE) if w else 0.0 for w in each.dictionary.to_pylist()])
+            word, row = each.indices.to_numpy(), np.repeat(np.arange(batch.num_rows), np.diff(split.offsets.to_numpy()))
+            sign = of[word] > 0
+            once = np.unique(row[sign] * len(of) + word[sign])
+            total = np.bincount(once // len(of), of[once % len(of)], batch.num_rows)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(1 - np.exp(-total))], [*batch.schema.names, "distance"])
 
     return docs.mapInArrow(run, schema)
 
