@@ -32,9 +32,9 @@ from tidemark.llm.texts import table
 from tidemark.session import fresh_state_dir
 
 # Bytes of text aligned at a time.
-BLOCK_BYTES = 6_000_000
+BLOCK_BYTES = 2_000_000
 # A container closes when it has this many (pair, document) entries, and at 65,536 documents at the latest.
-CONTAINER_ENTRIES, CONTAINER_DOCS = 6_000_000, 1 << 16
+CONTAINER_ENTRIES, CONTAINER_DOCS = 4_000_000, 1 << 16
 # The largest multiplicity in one entry; a larger one takes several.
 MOST_LINKS = (1 << 16) - 1
 
