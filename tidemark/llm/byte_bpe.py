@@ -33,7 +33,7 @@ BREAK, JOINED = "\u0101", 1000
 # Bytes of text that are encoded together. A chunk that recurs in them is encoded once.
 BLOCK_BYTES = 8_000_000
 # Distinct chunks after which a worker starts to keep them anew.
-KEPT_CHUNKS = 400_000
+KEPT_CHUNKS = 200_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
