@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.grid import WindowGrid
 from tidemark.plans.extract import export
+from tidemark.plans.replay import replay_windows
 from tidemark.sources.tables import Source
 from test_grid import S, edge_rows
 
@@ -119,3 +120,25 @@ def test_ledger_tiles_the_offsets(spark, rows):
         assert next(s for w, s, e, _ in led if w == r["window_id"]) < r["offset"] <= \
             next(e for w, s, e, _ in led if w == r["window_id"])
     assert all(per_window.get(w, 0) == n for w, _, _, n in led)
+
+
+def test_copies_of_one_row_spread_over_tasks(spark, scratch):
+    # Made-up table: half of all rows are copies of one row.
+    same = spark.range(100_000).select(F.lit(7).cast("long").alias("id"))
+    rows = same.union(spark.range(100_000).select((F.col("id") + 10).alias("id"))).withColumn("ts", F.lit(S) + F.expr("INTERVAL 1 SECOND"))
+    rows.write.parquet(f"{scratch}/rows")
+    run = run_edges(spark, spark.read.parquet(f"{scratch}/rows"))
+    per_task = [r["count"] for r in run.numbered.rows.groupBy("_pid").count().collect()]
+    assert len(per_task) == 4 and max(per_task) < 80_000
+    got = run.messages.agg(F.count("*"), F.countDistinct("offset"), F.max("offset"), F.sum(F.when(F.col("values").contains('"id":7,'), F.col("offset")))).first()
+    assert tuple(got) == (200_000, 200_000, 199_999, 99_999 * 100_000 // 2)
+
+
+def test_unwanted_windows_go_before_encoding(spark, scratch):
+    run = run_edges(spark)
+    edge_rows(spark).write.parquet(f"{scratch}/rows")
+    source = Source(spark.read.parquet(f"{scratch}/rows"), "ts", ("id",), F.lit("t"))
+    again = replay_windows(source, WindowGrid.of(S, 60, 60, 0), "g", run.ledger.where("window_id = 3"))
+    assert sorted(r["offset"] for r in again.messages.collect()) == [7, 8]
+    plan = again.messages._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.index("StructsToJson") < plan.index("LeftSemi")  # a plan shows the last step first

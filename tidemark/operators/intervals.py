@@ -51,6 +51,17 @@ def explode_range(ranges: DataFrame, lo_col: str, hi_col: str, name: str = "offs
             .drop("_c", "_from", "_to"))
 
 
+def merged_ranges(ranges: DataFrame, key_cols: list[str]) -> DataFrame:
+    """Ranges ``(start_offset, end_offset]`` with those that overlap or touch joined into one; empty ones go."""
+    w = Window.partitionBy(*key_cols).orderBy("start_offset", "end_offset")
+    reach = F.max("end_offset").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.when(F.col("start_offset") <= reach, 0).otherwise(1)
+    return (ranges.where(F.col("end_offset") > F.col("start_offset")).select(*key_cols, "start_offset", "end_offset")
+            .withColumn("_apart", apart).withColumn("_part", F.sum("_apart").over(w))
+            .groupBy(*key_cols, "_part").agg(F.min("start_offset").alias("start_offset"), F.max("end_offset").alias("end_offset"))
+            .drop("_part"))
+
+
 def uncovered_ranges(records: DataFrame, bounds: DataFrame, key_cols: list[str]) -> DataFrame:
     """Offset ranges ``(lo, hi]`` inside each key's ``(range_lo, range_hi]`` that no record covers.
 

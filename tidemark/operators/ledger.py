@@ -41,8 +41,3 @@ def build_ledger(ranges: DataFrame, counts: DataFrame, grid: WindowGrid) -> Data
             .withColumn("window_start", grid.window_start_col(F.col("window_id")))
             .withColumn("window_end", grid.window_end_col(F.col("window_id")))
             .select(*LEDGER_COLUMNS))
-
-
-def distinct_records(ledger: DataFrame) -> DataFrame:
-    """Stored ledger with identical repeated rows counted once."""
-    return ledger.dropDuplicates()

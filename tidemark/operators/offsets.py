@@ -3,15 +3,15 @@
 A window may hold a third of all rows, and one exact row may be repeated that often, so a
 ``row_number()`` partitioned by window (one task per window) is not used. Instead:
 
-1. Exact copies of a message are collapsed with a count (partial aggregation before the shuffle).
-2. The distinct messages are range-partitioned on the sort order and sorted within partitions;
-   range bounds come from sampling, so hot windows and hot timestamps split over many tasks.
-3. ``monotonically_increasing_id`` then gives each message its partition and its position in that
+1. Messages are range-partitioned on the sort order and sorted within partitions. Range bounds come
+   from sampling, so hot windows and hot timestamps split over many tasks. The last part of the key is
+   a number of each source row, so copies of one row split too. This is the only shuffle of payloads.
+2. ``monotonically_increasing_id`` then gives each message its partition and its position in that
    partition. A small table of per-(partition, window) counts, with a running sum over partitions,
    turns positions into ranks within each window.
 
 The sorted rows are persisted so the counts and the offsets come from the same read; recomputing
-a lost block gives the same rows because the sort order is total once copies are collapsed.
+a lost block gives the same rows, since copies of a row may swap places without changing the result.
 """
 
 from __future__ import annotations
@@ -23,10 +23,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-# Characters of the payload that join the range-partitioning key. A prefix keeps the key
-# consistent with the payload order, helps split rows tied on time (sources without keys), and
-# stays short because Spark gathers a sample of range keys on the driver to pick the bounds.
-RANGE_KEY_PAYLOAD_CHARS = 64
+# Column with a number of each source row, which splits copies of one row over tasks.
+ROW = "_row"
+# Characters of the payload that join the range-partitioning key. The bound keeps the sample of keys
+# that Spark gathers on the driver small. Longer payloads that are equal so far stay in one task.
+RANGE_KEY_PAYLOAD_CHARS = 1000
+# Partition bases are broadcast up to this many rows (about 100 bytes each), else Spark chooses the join.
+MAX_BROADCAST_BASES = 500_000
 _LOCAL_BITS = 33
 _LOCAL_MASK = (1 << _LOCAL_BITS) - 1
 
@@ -38,12 +41,11 @@ class Numbered:
     rows: DataFrame
     blocks: DataFrame
     group_cols: list[str]
-    _side: list = None
 
     def release(self) -> None:
-        """Drop the cached rows and side tables once the messages have been written."""
-        for df in [self.rows, self.blocks, *(self._side or [])]:
-            df.unpersist()
+        """Drop the cached rows once the messages have been written."""
+        self.rows.unpersist()
+        self.blocks.unpersist()
 
     def window_counts(self) -> DataFrame:
         """Messages per group (table, consumer group, window), copies included."""
@@ -55,45 +57,45 @@ class Numbered:
         ``start_offsets`` has the group columns and ``start_offset``; groups missing from it lose
         their messages (an inner join), which callers use to keep only recorded windows.
         """
-        before = Window.partitionBy(*self.group_cols).orderBy("_pid").rowsBetween(
-            Window.unboundedPreceding, -1)
-        base = (self.blocks.join(start_offsets.select(*self.group_cols, "start_offset"),
-                                 self.group_cols)
+        return self._numbered(self.blocks, self.group_cols, start_offsets, name)
+
+    def with_running_offsets(self, bases: DataFrame, keys: list[str], name: str = "offset") -> DataFrame:
+        """Number all messages of each ``keys`` group in one run from ``start_offset + 1``, over window bounds.
+
+        ``keys`` are the first of the group columns. The bases are then one row per partition and table, not per window.
+        """
+        blocks = self.blocks.groupBy("_pid", *keys).agg(F.sum("_n").alias("_n"), F.min("_first").alias("_first"))
+        return self._numbered(blocks, keys, bases, name)
+
+    def _numbered(self, blocks: DataFrame, keys: list[str], start_offsets: DataFrame, name: str) -> DataFrame:
+        before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+        base = (blocks.join(start_offsets.select(*keys, "start_offset"), keys)
                 .withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-                .select("_pid", *self.group_cols,
-                        (F.col("start_offset") + F.col("_before") - F.col("_first") + F.lit(1))
-                        .alias("_base")))
-        side = base
-        self._side = (self._side or []) + [side]
-        out = self.rows.join(side, ["_pid", *self.group_cols])
-        out = out.withColumn(name, (F.col("_base") + F.col("_local")).cast("long"))
-        return out.drop("_pid", "_local", "_base")
+                .select("_pid", *keys, (F.col("start_offset") + F.col("_before") - F.col("_first") + F.lit(1)).alias("_base")))
+        if self.blocks.count() <= MAX_BROADCAST_BASES:
+            base = F.broadcast(base)
+        out = self.rows.join(base, ["_pid", *keys])
+        return out.withColumn(name, (F.col("_base") + F.col("_local")).cast("long")).drop("_pid", "_local", "_base")
 
 
 def number_messages(msgs: DataFrame, group_cols: list[str], order_cols: list[str],
                     payload_col: str | None = "values") -> Numbered:
     """Sort messages by ``group_cols + order_cols`` (payload last as the final tie-break).
 
-    ``msgs`` should hold only the columns the caller needs downstream: rows equal in all of them
-    are copies and are collapsed, then restored, during numbering.
+    ``msgs`` should hold only the columns that the caller needs downstream, and may hold ``ROW``, a number of each
+    source row that stays the same if the source is read again; without it, Spark numbers the rows as it reads them.
     """
-    order = list(group_cols) + [c for c in order_cols if c != payload_col]
-    full_order = order + ([payload_col] if payload_col else [])
-    cols = msgs.columns
-    collapsed = msgs.groupBy(*[F.col(f"`{c}`") for c in cols]).agg(F.count(F.lit(1)).alias("_copies"))
-    range_key = [F.col(f"`{c}`") for c in order]
-    if payload_col:
-        collapsed = collapsed.withColumn(
-            "_slice", F.substring(F.col(payload_col), 1, RANGE_KEY_PAYLOAD_CHARS))
-        range_key.append(F.col("_slice"))
-    ordered = (collapsed.repartitionByRange(*range_key)
-               .sortWithinPartitions(*[F.col(f"`{c}`") for c in full_order]))
+    if ROW not in msgs.columns:
+        msgs = msgs.withColumn(ROW, F.monotonically_increasing_id())
+    order = [F.col(f"`{c}`") for c in [*group_cols, *(c for c in order_cols if c != payload_col)]]
+    range_key, full_order = [*order, F.col(ROW)], order
     if payload_col:
-        ordered = ordered.drop("_slice")
-    expanded = (ordered.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-                .drop("_copy", "_copies"))
-    rid = F.monotonically_increasing_id()
-    rows = (expanded.withColumn("_rid", rid)
+        payload = F.col(f"`{payload_col}`")
+        whole = F.length(payload) <= RANGE_KEY_PAYLOAD_CHARS
+        range_key = [*order, F.substring(payload, 1, RANGE_KEY_PAYLOAD_CHARS), F.when(whole, F.col(ROW))]
+        full_order = [*order, payload]
+    ordered = msgs.repartitionByRange(*range_key).sortWithinPartitions(*full_order).drop(ROW)
+    rows = (ordered.withColumn("_rid", F.monotonically_increasing_id())
             .withColumn("_pid", F.shiftright(F.col("_rid"), _LOCAL_BITS))
             .withColumn("_local", F.col("_rid").bitwiseAND(F.lit(_LOCAL_MASK)))
             .drop("_rid")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.grid import WindowGrid
-from tidemark.operators.intervals import explode_range, lookup_offsets, uncovered_ranges
+from tidemark.operators.intervals import explode_range, lookup_offsets, merged_ranges, uncovered_ranges
 
 KEY = ["table_name", "group_name"]
 
@@ -197,3 +197,30 @@ def pending_offsets(ledger: DataFrame, commits: DataFrame) -> DataFrame:
     lost = (explode_range(holes.select(*KEY, "lo", "hi"), "lo", "hi")
             .select(*KEY, "offset", F.lit(None).cast("long").alias("window_id")))
     return covered.unionByName(lost)
+
+
+def undelivered_ranges(ledger: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Recorded offsets ``(lo, hi]`` of each table and group that no delivered range covers, wherever they lie."""
+    bounds = ledger.groupBy(*KEY).agg(F.max("end_offset").alias("range_hi")).withColumn("range_lo", F.lit(-1).cast("long"))
+    return merged_ranges(uncovered_ranges(delivered, bounds, KEY).select(
+        *KEY, F.col("lo").alias("start_offset"), F.col("hi").alias("end_offset")), KEY).withColumnsRenamed(
+        {"start_offset": "lo", "end_offset": "hi"})
+
+
+def delivery_states(ledger: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Every recorded offset in runs of the same state: ``first_offset, last_offset`` (inclusive) and ``delivered``."""
+    done = merged_ranges(delivered, KEY).select(*KEY, F.col("start_offset").alias("lo"), F.col("end_offset").alias("hi"), F.lit(True).alias("delivered"))
+    states = done.unionByName(undelivered_ranges(ledger, delivered).withColumn("delivered", F.lit(False)))
+    return states.select(*KEY, (F.col("lo") + 1).alias("first_offset"), F.col("hi").alias("last_offset"), "delivered")
+
+
+def range_lag(ledger: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Undelivered messages per table and group, those behind later deliveries among them, and the oldest window that holds one."""
+    holes = undelivered_ranges(ledger, delivered)
+    windows = ledger.where("row_count > 0").select(*KEY, "window_start", "start_offset", "end_offset").distinct()
+    oldest = (windows.join(holes, KEY).where("end_offset > lo AND start_offset < hi").groupBy(*KEY)
+              .agg(F.countDistinct("window_start").alias("pending_windows"), F.min("window_start").alias("oldest_pending_start")))
+    lag = holes.groupBy(*KEY).agg(F.sum(F.col("hi") - F.col("lo")).alias("lag_messages"))
+    return (ledger.select(*KEY).distinct().join(lag, KEY, "left").join(oldest, KEY, "left")
+            .select(*KEY, F.coalesce("lag_messages", F.lit(0)).cast("long").alias("lag_messages"),
+                    F.coalesce("pending_windows", F.lit(0)).cast("long").alias("pending_windows"), "oldest_pending_start"))

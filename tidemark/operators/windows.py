@@ -76,7 +76,8 @@ def _tag_window(group: str):
     return tag
 
 
-def group_windows(df: DataFrame, time_col: str, grids: dict, spans: dict, bounds: dict | None = None) -> DataFrame:
+def group_windows(df: DataFrame, time_col: str, grids: dict, spans: dict, bounds: dict | None = None,
+                  group_col: str = "group_name", window_col: str = "window_id") -> DataFrame:
     """Explode each row into the windows of several grids at once, adding ``group_name, window_id``.
 
     ``spans[g]`` is the ``(first, last)`` window range of group ``g``; ``bounds[g]``, when given,
@@ -85,8 +86,8 @@ def group_windows(df: DataFrame, time_col: str, grids: dict, spans: dict, bounds
     """
     live = {g: s for g, s in spans.items() if s[1] >= s[0]}
     if not live:
-        return (df.where(F.lit(False)).withColumn("group_name", F.lit(None).cast("string"))
-                .withColumn("window_id", F.lit(None).cast("long")))
+        return (df.where(F.lit(False)).withColumn(group_col, F.lit(None).cast("string"))
+                .withColumn(window_col, F.lit(None).cast("long")))
     lo = min(grids[g].window_start_us(max(0, s[0])) for g, s in live.items())
     hi = max(grids[g].window_end_us(s[1]) for g, s in live.items())
     rows = time_filter(df, time_col, from_micros(lo), from_micros(hi))
@@ -100,4 +101,4 @@ def group_windows(df: DataFrame, time_col: str, grids: dict, spans: dict, bounds
         takes = first.isNotNull() & last.isNotNull() & (k_lo <= k_hi)
         parts.append(F.when(takes, seq).otherwise(F.array().cast("array<struct<g:string,k:bigint>>")))
     return (rows.withColumn("_gk", F.explode(F.concat(*parts)))
-            .withColumn("group_name", F.col("_gk.g")).withColumn("window_id", F.col("_gk.k")).drop("_gk"))
+            .withColumn(group_col, F.col("_gk.g")).withColumn(window_col, F.col("_gk.k")).drop("_gk"))

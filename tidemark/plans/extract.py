@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from tidemark.functions.encode import check_unique_columns, json_of
 from tidemark.functions.grid import WindowGrid
 from tidemark.operators.ledger import KEY, build_ledger, window_ranges
-from tidemark.operators.offsets import Numbered, number_messages
+from tidemark.operators.offsets import ROW, Numbered, number_messages
 from tidemark.operators.windows import assign_windows, group_windows, time_filter
-from tidemark.sources.tables import Source
+from tidemark.sources.tables import Source, row_number
 
 MESSAGE_COLUMNS = ["table_name", "group_name", "offset", "window_id", "values"]
 
@@ -82,9 +82,9 @@ def window_messages(source: Source, grid: WindowGrid, group_name: str, plan: Dat
     rows = source.rows
     check_unique_columns(rows)
     payload = source.payload()
-    named = rows.withColumn("_table_name", source.name_col())
     if last >= first:
-        named = time_filter(named, source.time_col, *grid.time_span(max(0, first), last))
+        rows = time_filter(rows, source.time_col, *grid.time_span(max(0, first), last))
+    named = rows.withColumns({ROW: row_number(rows), "_table_name": source.name_col()})
     # Encode once per row, before a row is copied into each window that holds it.
     named = named.withColumn("values", json_of(payload))
     if plan is None:
@@ -99,7 +99,7 @@ def window_messages(source: Source, grid: WindowGrid, group_name: str, plan: Dat
     keep += [F.col(f"`{k}`").alias(f"_key{i}") for i, k in enumerate(source.key_cols)]
     if bounds_cols:
         keep += ["window_start", "window_end"]
-    keep += [F.col(f"`{c}`").alias(c) for c in carry]
+    keep += [ROW, *[F.col(f"`{c}`").alias(c) for c in carry]]
     return framed.select(*keep, "values")
 
 
@@ -141,7 +141,8 @@ def number_and_record(msgs: DataFrame, plan: DataFrame, grid: WindowGrid, n_keys
     order = ["_ts"] + [f"_key{i}" for i in range(n_keys)] + ["values"]
     numbered = number_messages(msgs, KEY + ["window_id"], order, "values")
     ledger = build_ledger(window_ranges(plan), numbered.window_counts(), grid).persist()
-    messages = numbered.with_offsets(ledger).select(*MESSAGE_COLUMNS, *carry)
+    bases = plan.select(*KEY, F.col("base_offset").alias("start_offset"))
+    messages = numbered.with_running_offsets(bases, KEY).select(*MESSAGE_COLUMNS, *carry)
     return ExportResult(messages, ledger, numbered, n_due)
 
 
@@ -161,16 +162,24 @@ def ledger_only(source: Source, grid: WindowGrid, as_of, group_name: str) -> Dat
 
 
 def group_messages(source: Source, grids: dict[str, WindowGrid], plans: dict[str, DataFrame],
-                   spans: dict[str, tuple[int, int]], lockstep: dict[str, bool]) -> DataFrame:
-    """(row, window) pairs of several consumer groups from one scan, each row encoded once.
+                   spans: dict[str, tuple[int, int]], lockstep: dict[str, bool], wanted: DataFrame | None = None) -> DataFrame:
+    """(row, window) pairs of several consumer groups from one scan.
 
     Each group has its own grid; a row is exploded into the windows of every group that hold it,
     tagged with the group. Groups whose tables do not all continue from the same window take
-    per-table ranges from one (size-checked) broadcast of their plans.
+    per-table ranges from one join with their plans. Rows are encoded once, before they are copied into
+    windows. With ``wanted`` (table, group and window) only those windows count, and rows are encoded after
+    the others have gone.
     """
     rows = source.rows
     check_unique_columns(rows)
-    named = rows.withColumn("_table_name", source.name_col()).withColumn("values", json_of(source.payload()))
+    live = [grids[g].time_span(max(0, s[0]), s[1]) for g, s in spans.items() if s[1] >= s[0]]
+    if live:
+        rows = time_filter(rows, source.time_col, min(lo for lo, _ in live), max(hi for _, hi in live))
+    named = rows.withColumns({ROW: row_number(rows), "_table_name": source.name_col()})
+    encoded = json_of(source.payload())
+    if wanted is None:
+        named = named.withColumn("values", encoded)
     varying = [g for g, s in spans.items() if s[1] >= s[0] and not lockstep[g]]
     per_row = {}
     if varying:
@@ -181,11 +190,14 @@ def group_messages(source: Source, grids: dict[str, WindowGrid], plans: dict[str
             wide = p if wide is None else wide.join(p, "_table_name", "full_outer")
         named = named.join(wide, "_table_name", "left")
         per_row = {g: (F.col(f"_first_{g}"), F.col(f"_last_{g}")) for g in varying}
-    framed = group_windows(named, source.time_col, grids, spans, per_row)
-    keep = [F.col("_table_name").alias("table_name"), "group_name", "window_id",
+    framed = group_windows(named, source.time_col, grids, spans, per_row, group_col="_group_name", window_col="_window_id")
+    if wanted is not None:
+        keys = {"table_name": "_table_name", "group_name": "_group_name", "window_id": "_window_id"}
+        framed = framed.join(wanted.select(*[F.col(a).alias(b) for a, b in keys.items()]), list(keys.values()), "left_semi")
+    keep = [F.col("_table_name").alias("table_name"), F.col("_group_name").alias("group_name"), F.col("_window_id").alias("window_id"),
             F.col(f"`{source.time_col}`").alias("_ts")]
     keep += [F.col(f"`{k}`").alias(f"_key{i}") for i, k in enumerate(source.key_cols)]
-    return framed.select(*keep, "values")
+    return framed.select(*keep, ROW, "values" if wanted is None else encoded.alias("values"))
 
 
 def export_groups(source: Source, grids: dict[str, WindowGrid], as_of, *, progress: DataFrame | None = None,
@@ -213,5 +225,9 @@ def export_groups(source: Source, grids: dict[str, WindowGrid], as_of, *, progre
         led = build_ledger(window_ranges(plans[g]), counts.where(F.col("group_name") == g), grid)
         ledger = led if ledger is None else ledger.unionByName(led)
     ledger = ledger.persist()
-    messages = numbered.with_offsets(ledger).select(*MESSAGE_COLUMNS)
+    bases = None
+    for g in grids:
+        base = plans[g].select(*KEY, F.col("base_offset").alias("start_offset"))
+        bases = base if bases is None else bases.unionByName(base)
+    messages = numbered.with_running_offsets(bases, KEY).select(*MESSAGE_COLUMNS)
     return ExportResult(messages, ledger, numbered, max(dues.values()))

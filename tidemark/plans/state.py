@@ -1,18 +1,27 @@
-"""Stored progress: the ledger and the commit log as append-only Parquet tables.
+"""Stored progress: ledger, commit log, delivered ranges and staged batches as append-only Parquet tables.
 
-Both tables are laid out as ``group_name=<group>/table_name=<table>``, so every progress query
-prunes to its own consumer group and table, and each group appends through its own write path. A run
-writes its ledger records before delivering messages, and appends commits only after delivery; a
-commit below the stored position is refused.
+Ledger and commit log are laid out as ``group_name=<group>/table_name=<table>``, so every progress query
+prunes to its own consumer group and table, and each group appends through its own write path.
+
+A run stages a batch's messages first, then appends its ledger records, delivers the stored messages, and
+last appends what it delivered. After a crash the staged messages go out as they were first read. Delivered
+offsets are kept as ranges, so a window that could not be sent stays visible behind later deliveries; the
+commit log holds the highest delivered offset, and a commit below the stored position is refused.
+
+Staged folders are not needed once their batch is delivered; ``delivered_batches`` lists those that may expire.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators import progress as prog
+from tidemark.operators.intervals import merged_ranges
 from tidemark.operators.ledger import LEDGER_COLUMNS
 from tidemark.operators.progress import KEY, committed_positions, resume_points
 
@@ -24,6 +33,20 @@ COMMIT_SCHEMA = ("table_name string, group_name string, commit_seq long, batch_s
 
 CHANGED_SCHEMA = ("table_name string, group_name string, window_id long, start_offset long, end_offset long, "
                   "row_count long, current_count long, reported_at timestamp")
+DELIVERED_SCHEMA = "table_name string, group_name string, start_offset long, end_offset long"
+BATCH_SCHEMA = ("group_name string, batch long, first_window long, last_window long, path string, state string, "
+                "written_at timestamp")
+
+
+@dataclass(frozen=True)
+class StagedBatch:
+    """A batch of windows whose messages are stored as they were first read."""
+
+    group_name: str
+    number: int
+    first_window: int
+    last_window: int
+    path: str
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -48,6 +71,8 @@ class ProgressStore:
         self.ledger_path = f"{self.root}/ledger"
         self.commits_path = f"{self.root}/commits"
         self.changed_path = f"{self.root}/changed_windows"
+        self.delivered_path = f"{self.root}/delivered_ranges"
+        self.batches_path = f"{self.root}/batches"
 
     def ledger(self) -> DataFrame:
         return read_or_empty(self.spark, self.ledger_path, LEDGER_SCHEMA)
@@ -69,6 +94,8 @@ class ProgressStore:
             self._write(ledger.select(*LEDGER_COLUMNS, "written_at"), self.ledger_path)
         if commits is not None:
             self._write(commits.select(*COMMIT_SCHEMA_COLUMNS), self.commits_path)
+            upto = committed_positions(commits).select(*KEY, F.lit(-1).cast("long").alias("start_offset"), F.col("committed").alias("end_offset"))
+            self._append_ranges(upto)
         return self
 
     def append_ledger(self, records: DataFrame) -> None:
@@ -76,6 +103,72 @@ class ProgressStore:
         out = records.select(*LEDGER_COLUMNS).withColumn("written_at", F.current_timestamp())
         self._write(out, self.ledger_path)
 
+    # ---- staged batches --------------------------------------------------------------------------
+    def _batches(self, group_name: str) -> DataFrame:
+        return read_or_empty(self.spark, self.batches_path, BATCH_SCHEMA).where(F.col("group_name") == group_name)
+
+    def _note_batch(self, batch: StagedBatch, state: str) -> None:
+        row = [(batch.group_name, batch.number, batch.first_window, batch.last_window, batch.path, state)]
+        self.spark.createDataFrame(row, BATCH_SCHEMA.rsplit(", ", 1)[0]).withColumn("written_at", F.current_timestamp()) \
+            .coalesce(1).write.mode("append").parquet(self.batches_path)
+
+    def stage(self, group_name: str, first: int, last: int, messages: DataFrame, records: DataFrame) -> StagedBatch:
+        """Store the messages and ledger records of windows ``first .. last``; the note written last makes them count."""
+        number = self._batches(group_name).agg(F.max("batch")).first()[0]
+        batch = StagedBatch(group_name, 0 if number is None else number + 1, first, last, f"{self.root}/staged/{uuid.uuid4().hex}")
+        messages.write.parquet(f"{batch.path}/messages")
+        records.write.parquet(f"{batch.path}/ledger")
+        self._note_batch(batch, "staged")
+        return batch
+
+    def open_batches(self, group_name: str) -> list[StagedBatch]:
+        """Staged batches that have not been delivered, oldest first."""
+        rows = self._batches(group_name).groupBy("batch", "first_window", "last_window", "path").agg(
+            F.max(F.col("state") == "delivered").alias("done")).where("NOT done").orderBy("batch").collect()
+        return [StagedBatch(group_name, r["batch"], r["first_window"], r["last_window"], r["path"]) for r in rows]
+
+    def next_window(self, group_name: str) -> int:
+        """The window after the last staged one; 0 if none was staged."""
+        last = self._batches(group_name).agg(F.max("last_window")).first()[0]
+        return 0 if last is None else last + 1
+
+    def delivered_batches(self, group_name: str) -> DataFrame:
+        """Batches that were delivered; their staged folders (``path``) are no longer needed."""
+        return self._batches(group_name).where("state = 'delivered'").drop("state")
+
+    def deliver(self, batch: StagedBatch, sink) -> None:
+        """Record, send and commit a staged batch. A rerun repeats only what the last try did not finish."""
+        read = self.spark.read
+        records = read.parquet(f"{batch.path}/ledger")
+        known = self.ledger().where(F.col("group_name") == batch.group_name).select(*KEY, "window_id")
+        self.append_ledger(records.join(known, [*KEY, "window_id"], "left_anti"))
+        sink(read.parquet(f"{batch.path}/messages"), batch.number)
+        self.append_delivered(records)
+        self._note_batch(batch, "delivered")
+
+    # ---- delivered ranges ------------------------------------------------------------------------
+    def _append_ranges(self, ranges: DataFrame) -> None:
+        merged_ranges(ranges, KEY).write.mode("append").parquet(self.delivered_path)
+
+    def append_delivered(self, ranges: DataFrame) -> None:
+        """Store offsets ``(start_offset, end_offset]`` as delivered, and commit the highest of each table and group."""
+        self._append_ranges(ranges)
+        self.append_commits(ranges.groupBy(*KEY).agg(F.max("end_offset").alias("committed_offset"))
+                            .join(committed_positions(self.commits()), KEY, "left")
+                            .select(*KEY, F.greatest("committed_offset", "committed").alias("committed_offset")))
+
+    def delivered(self) -> DataFrame:
+        """Delivered offsets as the fewest ranges ``(start_offset, end_offset]`` per table and group."""
+        return merged_ranges(read_or_empty(self.spark, self.delivered_path, DELIVERED_SCHEMA), KEY)
+
+    def pending(self) -> DataFrame:
+        """Recorded offsets ``(lo, hi]`` that were never delivered, refused windows behind later deliveries included."""
+        return prog.undelivered_ranges(self.ledger(), self.delivered())
+
+    def lag(self) -> DataFrame:
+        """Undelivered messages and windows per table and group."""
+        return prog.range_lag(self.ledger(), self.delivered())
+
     def report_changed(self, windows: DataFrame) -> None:
         """List recorded, undelivered windows whose rows changed, so that their offsets no longer fit."""
         if not windows.isEmpty():

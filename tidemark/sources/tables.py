@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.grid import from_micros, start_from_epoch_ms
@@ -34,9 +34,15 @@ class Source:
         return list(self.payload_cols) if self.payload_cols is not None else list(self.rows.columns)
 
 
-def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """Every row and column of a Parquet table; columns are discovered from the files."""
-    return spark.read.parquet(path)
+def row_number(rows: DataFrame) -> Column:
+    """A number of each row that is the same whenever the table is read: its place in its file, where Spark knows it.
+
+    Other sources, such as JDBC, are numbered as they are read.
+    """
+    hidden = rows._jdf.queryExecution().analyzed().metadataOutput()
+    if any("row_index" in hidden.apply(i).dataType().simpleString() for i in range(hidden.size())):
+        return F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    return F.monotonically_increasing_id()
 
 
 def per_database_tables(rows: DataFrame, db_col: str, suffix: str) -> Column:
