@@ -7,7 +7,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ["payments", "sensor_readings", "offset_ledger", "commit_log", "extract_jobs"]
+TABLES = ["payments", "sensor_readings", "offset_ledger", "commit_log", "extract_jobs", "archive_ledger", "gateway_readings"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -12,19 +12,23 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.encode import json_of
 from tidemark.functions.grid import WindowGrid
 from tidemark.operators import progress as prog
 from tidemark.operators.intervals import uncovered_ranges
 from tidemark.operators.ledger import KEY, LEDGER_COLUMNS
+from tidemark.operators.offsets import ROW, number_messages
 from tidemark.operators.windows import group_windows
 from tidemark.plans.extract import MESSAGE_COLUMNS, export_groups, ledger_only, window_counts
 from tidemark.plans.fleet import (AS_OF, EXPORT_GRID, GROUP_GRIDS, fleet_source, group_grids, payments,
                                   table)
-from tidemark.plans.replay import replay_groups
+from tidemark.plans.regrid import change_grid, continue_on_grid
+from tidemark.plans.replay import redeliver, replay_groups
 from tidemark.plans.state import ProgressStore, path_exists
 from tidemark.session import fresh_state_dir
-from tidemark.sources.tables import per_database_tables
+from tidemark.sources.tables import per_database_tables, row_number
 
+ARCHIVE_GRID = WindowGrid.of("2026-10-01", 3600, 3600, 96 * 3600)
 RUN_AS_OF = dt.datetime(2026, 11, 1, 6, 0, tzinfo=dt.timezone.utc)
 
 
@@ -223,30 +227,99 @@ def check_grids(stored: DataFrame, grids: dict[str, WindowGrid]) -> DataFrame:
 
 def incremental_extract(spark: SparkSession, data_dir: str, state_dir: str | None = None,
                         as_of=RUN_AS_OF) -> DataFrame:
-    """One scheduled run per table and group: replay uncommitted windows, then read new due ones.
+    """One scheduled run per table and group: replay undelivered windows, then read new due ones.
 
-    The stored progress is copied into the run's state folder; the run refuses groups whose stored
-    grid differs from their configuration, reports changed windows, appends ledger records for new
-    windows, delivers, and only then appends commits.
+    A new state folder starts from the stored progress; a later run on it continues from its own. The run refuses
+    groups whose stored grid differs from their configuration, reports changed windows, appends ledger records for
+    new windows, delivers, and only then appends what it delivered. Returns the messages of this run.
     """
     grids = group_grids(spark, data_dir)
     state_dir = state_dir or fresh_state_dir(spark, "incremental")
     store = ProgressStore(spark, state_dir)
-    store.seed(ledger=ledger(spark, data_dir).dropDuplicates(), commits=commits(spark, data_dir).dropDuplicates())
+    if not path_exists(spark, store.ledger_path):
+        store.seed(ledger=ledger(spark, data_dir).dropDuplicates(), commits=commits(spark, data_dir).dropDuplicates())
     refused = check_grids(store.ledger(), grids).limit(5).collect()
     if refused:
         raise ValueError("stored ledger lies on another grid for "
                          + ", ".join(f"{r['table_name']}/{r['group_name']}" for r in refused))
-    pending, _ = recover_pending(spark, data_dir, grids, state_dir)
-    source = fleet_source(payments(spark, data_dir))
+    bounds = (store.ledger().groupBy(*KEY).agg(F.max("end_offset").alias("range_hi")).join(prog.committed_positions(store.commits()), KEY, "left")
+              .select(*KEY, F.coalesce(F.col("committed"), F.lit(-1)).alias("range_lo"), "range_hi"))
+    _check_covered(store.ledger(), bounds)
+    source, delivered = fleet_source(payments(spark, data_dir)), f"{state_dir}/delivered/{uuid.uuid4().hex}"
+    redeliver(store, source, grids, lambda messages: messages.write.parquet(f"{delivered}/part=replayed"))
     run = export_groups(source, grids, as_of, progress=store.resume_points(), only_progress=True)
     store.append_ledger(run.ledger)
-    out = pending.unionByName(run.messages)
-    delivered = f"{state_dir}/delivered"
-    out.write.mode("append").parquet(delivered)
-    sent = spark.read.parquet(delivered)
-    store.append_commits(sent.groupBy(*KEY).agg(F.max("offset").alias("committed_offset")))
-    return sent
+    run.messages.write.parquet(f"{delivered}/part=new")
+    store.append_delivered(run.ledger)
+    return spark.read.schema(run.messages.schema).parquet(delivered).select(*MESSAGE_COLUMNS)
+
+
+# ---- the archive group -------------------------------------------------------------------------
+def archive_store(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> ProgressStore:
+    """The archive group's progress, whose records hold the commit position too."""
+    records = table(spark, data_dir, "archive_ledger").dropDuplicates()
+    commits = records.groupBy(*KEY).agg(F.max("last_committed").alias("committed_offset"), F.max("written_at").alias("committed_at")).select(
+        *KEY, F.lit(0).cast("long").alias("commit_seq"), F.lit(-1).cast("long").alias("batch_start_offset"), "committed_offset", "committed_at")
+    return ProgressStore(spark, state_dir or fresh_state_dir(spark, "archive")).seed(records, commits)
+
+
+def replay_with_matching_counts(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """The archive group's uncommitted messages with their original offsets; changed windows are only reported."""
+    store = archive_store(spark, data_dir, state_dir)
+    path = f"{store.root}/delivered"
+    redeliver(store, fleet_source(payments(spark, data_dir)), {"archive": ARCHIVE_GRID}, lambda messages: messages.write.parquet(path))
+    return spark.read.parquet(path).select(*KEY, "window_id", "offset", "values")
+
+
+def delivered_ranges(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Which of the archive group's offsets are delivered once all that can be replayed has been sent."""
+    store = archive_store(spark, data_dir, state_dir)
+    redeliver(store, fleet_source(payments(spark, data_dir)), {"archive": ARCHIVE_GRID},
+              lambda messages: messages.write.parquet(f"{store.root}/delivered"))
+    return prog.delivery_states(store.ledger(), store.delivered())
+
+
+def change_group_grid(spark: SparkSession, data_dir: str, state_dir: str | None = None, as_of=AS_OF) -> DataFrame:
+    """The archive group moved to windows of 15 minutes, five minutes behind: its new messages."""
+    store = archive_store(spark, data_dir, state_dir)
+    grid = WindowGrid(0, 900, 900, 300)
+    change_grid(store, "archive", grid)
+    path = f"{store.root}/delivered"
+    continue_on_grid(store, fleet_source(payments(spark, data_dir)), "archive", grid, as_of, lambda messages: messages.write.parquet(path))
+    return spark.read.parquet(path)
+
+
+# ---- rows that no window caught ----------------------------------------------------------------
+def lost_rows(rows: DataFrame, records: DataFrame, grids: dict[str, WindowGrid]) -> DataFrame:
+    """Rows that a group never got: each was missing from all recorded windows that hold it, at the time they were read.
+
+    ``rows`` has ``table_name``, ``created_at`` and ``inserted_at``. Returns them with ``group_name``, once per group.
+    The verdict is reached on times and row numbers alone; other columns join the few lost rows afterwards.
+    """
+    numbered = rows.withColumn(ROW, row_number(rows))
+    spans = {r["group_name"]: (0, r["hi"]) for r in records.groupBy("group_name").agg(F.max("window_id").alias("hi")).collect() if r["group_name"] in grids}
+    identity = ["table_name", "created_at", "inserted_at", ROW]
+    read = records.select(*KEY, "window_id", "written_at").groupBy(*KEY, "window_id").agg(F.max("written_at").alias("written_at"))
+    lost = (group_windows(numbered.select(*identity), "created_at", grids, spans).join(read, [*KEY, "window_id"])
+            .groupBy(*identity, "group_name").agg(F.max("written_at").alias("_read")).where("inserted_at > _read").drop("_read"))
+    return numbered.join(lost, identity)
+
+
+def lost_row_delivery(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Payments that arrived after all their windows were read, as messages with a number series of their own.
+
+    The regular ledger and commits stay as they are.
+    """
+    rows = payments(spark, data_dir)
+    named = rows.withColumn("table_name", per_database_tables(rows, "source_db", ".dbo.payments"))
+    found = lost_rows(named, ledger(spark, data_dir), GROUP_GRIDS)
+    msgs = found.select(*KEY, "created_at", "payment_id", ROW, json_of(rows.columns).alias("values"))
+    numbered = number_messages(msgs, KEY, ["created_at", "payment_id", "values"])
+    start = numbered.window_counts().select(*KEY, F.lit(-1).cast("long").alias("start_offset"))
+    path = f"{state_dir or fresh_state_dir(spark, 'lost')}/lost_rows"
+    numbered.with_offsets(start).select(*KEY, "offset", "payment_id", "values").write.parquet(path)
+    numbered.release()
+    return spark.read.parquet(path)
 
 
 def ledger_upsert(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:

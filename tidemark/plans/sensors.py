@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.grid import WindowGrid
-from tidemark.operators.windows import due_window_grid
+from tidemark.operators.windows import assign_windows, due_window_grid
 from tidemark.plans.extract import export, window_counts
 from tidemark.plans.options import job_config
 from tidemark.sources.tables import Source
@@ -55,3 +55,12 @@ def sensor_backfill_export(spark: SparkSession, data_dir: str) -> DataFrame:
     cfg = job_config(spark.read.parquet(f"{data_dir}/extract_jobs.parquet"), "sensor-hourly")
     run = export(sensor_source(readings(spark, data_dir)), cfg.grid, AS_OF, cfg.group_name)
     return run.messages.select("offset", "window_id", "values")
+
+
+def late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gateway readings that arrived after their one-minute window was released, once for each window they missed."""
+    rows = spark.read.parquet(f"{data_dir}/gateway_readings.parquet")
+    framed = assign_windows(rows, "read_at", LIVE_GRID, 0, LIVE_GRID.due_windows(AS_OF) - 1)
+    released = F.col("window_end") + F.expr(f"INTERVAL {LIVE_GRID.delay_s} SECONDS")
+    return framed.withColumn("released_at", released).where("arrived_at > released_at").select(
+        "reading_id", "window_id", "device_id", "read_at", "arrived_at", "released_at")

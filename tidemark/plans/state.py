@@ -36,6 +36,8 @@ CHANGED_SCHEMA = ("table_name string, group_name string, window_id long, start_o
 DELIVERED_SCHEMA = "table_name string, group_name string, start_offset long, end_offset long"
 BATCH_SCHEMA = ("group_name string, batch long, first_window long, last_window long, path string, state string, "
                 "written_at timestamp")
+GRID_SCHEMA = ("table_name string, group_name string, first_window long, origin_us long, size_s long, jump_s long, "
+               "delay_s long, bounds string")
 
 
 @dataclass(frozen=True)
@@ -73,6 +75,7 @@ class ProgressStore:
         self.changed_path = f"{self.root}/changed_windows"
         self.delivered_path = f"{self.root}/delivered_ranges"
         self.batches_path = f"{self.root}/batches"
+        self.grids_path = f"{self.root}/grids"
 
     def ledger(self) -> DataFrame:
         return read_or_empty(self.spark, self.ledger_path, LEDGER_SCHEMA)
@@ -169,6 +172,17 @@ class ProgressStore:
         """Undelivered messages and windows per table and group."""
         return prog.range_lag(self.ledger(), self.delivered())
 
+    # ---- grid versions ---------------------------------------------------------------------------
+    def append_grids(self, versions: DataFrame) -> None:
+        """Store the grid that each table and group follows from ``first_window`` on, which begins at ``origin_us``."""
+        versions.write.mode("append").parquet(self.grids_path)
+
+    def grids(self) -> DataFrame:
+        """The newest grid version of each table and group whose grid was changed."""
+        rest = [c.split()[0] for c in GRID_SCHEMA.split(", ")][2:]
+        return (read_or_empty(self.spark, self.grids_path, GRID_SCHEMA).groupBy(*KEY)
+                .agg(F.max_by(F.struct(*rest), "first_window").alias("v")).select(*KEY, "v.*"))
+
     def report_changed(self, windows: DataFrame) -> None:
         """List recorded, undelivered windows whose rows changed, so that their offsets no longer fit."""
         if not windows.isEmpty():
