@@ -4,6 +4,7 @@ import pytest
 
 from compare import compare, duck
 from tidemark.plans import arrival, fleet, jobs_config, recovery, sensors
+from tidemark.plans.delivery_sql import QUERIES as DELIVERY_QUERIES
 from tidemark.plans.reference_sql import QUERIES
 from tidemark.streaming import jobs as streams
 
@@ -37,7 +38,12 @@ JOBS = {
     "stream_window_counts": streams.stream_window_counts,
     "stream_multi_group_fanout": streams.stream_multi_group_fanout,
     "stream_late_row_side_output": streams.stream_late_row_side_output, "table_to_topic": streams.table_to_topic,
+    "live_table_to_topic": streams.live_table_to_topic, "stream_capped_catch_up": streams.stream_capped_catch_up,
+    "sql_query_stream": streams.sql_query_stream, "replay_with_matching_counts": recovery.replay_with_matching_counts,
+    "delivered_ranges": recovery.delivered_ranges, "change_group_grid": recovery.change_group_grid,
+    "lost_row_delivery": recovery.lost_row_delivery, "sensor_late_readings": sensors.late_readings,
 }
+SQL = {**QUERIES, **DELIVERY_QUERIES}
 SLOW = {"capped_catch_up"}
 
 
@@ -46,9 +52,9 @@ def con(sf_small):
     return duck(sf_small)
 
 
-@pytest.mark.parametrize("name", sorted(set(QUERIES) - SLOW))
+@pytest.mark.parametrize("name", sorted(set(SQL) - SLOW))
 def test_job_matches_reference_sql(spark, sf_small, con, name):
-    ok, msg = compare(JOBS[name](spark, sf_small), con, QUERIES[name])
+    ok, msg = compare(JOBS[name](spark, sf_small), con, SQL[name])
     assert ok, msg
 
 

@@ -5,7 +5,7 @@ The queries use the same views as ``reference_sql`` and also ``archive_ledger``
 
 from __future__ import annotations
 
-from tidemark.plans.reference_sql import _INSIDE, _WINDOWS, AUDIT_MESSAGES, EXPORT, LIVE, PAYMENT_JSON, _pairs
+from tidemark.plans.reference_sql import _INSIDE, _WINDOWS, AUDIT_MESSAGES, EXPORT, LIVE, PAYMENT_JSON, SENSOR_JSON, _pairs
 
 _JSON = PAYMENT_JSON.replace("{{", "{").replace("}}", "}")
 _TABLE = "source_db || '.dbo.payments' AS table_name"
@@ -66,6 +66,18 @@ SENSOR_LATE_READINGS = (
     "SELECT reading_id, w.k AS window_id, device_id, read_at, arrived_at, w.we + INTERVAL 5 MINUTE AS released_at FROM gateway_readings p "
     f"JOIN ({_WINDOWS.format(**LIVE)}) w ON {_INSIDE['closed'].format(t='p.read_at')} WHERE arrived_at > w.we + INTERVAL 5 MINUTE")
 
+
+
+def job_messages(grid: dict, table: str, time: str, keys: tuple[str, ...]) -> str:
+    """Messages of one extract job: ``grid`` as in ``reference_sql``, with its start S, size L, jump J and N due windows."""
+    sensors = table == "sensor_readings"
+    value = SENSOR_JSON.replace("{{", "{").replace("}}", "}") if sensors else _JSON
+    name = "'sensor_readings'" if sensors else "source_db || '.dbo.payments'"
+    order = ", ".join(["window_id", "t", *keys, "v"])
+    return (f"SELECT table_name, row_number() OVER (PARTITION BY table_name ORDER BY {order}) - 1 AS \"offset\", window_id, v AS \"values\" "
+            f"FROM (SELECT *, {name} AS table_name, {time} AS t, {value} AS v FROM ({_pairs(grid, table, time)}))")
+
+
 QUERIES = {
     "live_table_to_topic": LIVE_TABLE_TO_TOPIC,
     "stream_capped_catch_up": STREAM_CAPPED_CATCH_UP,
