@@ -59,9 +59,33 @@ def test_small_sites_lose_their_repeated_lines(spark):
 
 
 def test_html_lines(spark):
-    html = "<html><style>p{}</style><p>One <b>two</b></p><!-- no --><script>var t='</p>'</script>three\nfour"
+    html = "<html><style>p{}</style><p class=x>One <b>two</b></p><!-- no --><script>var t='</p>'</script>three\nfour"
     got = spark.createDataFrame([(html,), (None,)], "h string").select(line_dedup.html_lines(F.col("h")).alias("x")).collect()
-    assert [r.x for r in got] == [["One", "two", "three", "four"], []]
+    assert [r.x for r in got] == [["One two", "three", "four"], []]
+
+
+def test_words_inside_sentences_stay(spark):
+    # Made-up pages of one site that all stress the same word.
+    pages = [(i, "site", f"<p>You must <b>not</b><!-- > --> drink water number {i} &amp; &lt;go&gt;</p><div>Imprint<br/>Home</div>") for i in range(5)]
+    df = spark.createDataFrame(pages, "page_id long, host string, html string").withColumn("lines", line_dedup.html_lines(F.col("html")))
+    got = {r.page_id: r.lines for r in line_dedup.drop_site_lines(df, "lines", "host").collect()}
+    assert got == {i: [f"You must not drink water number {i} & <go>"] for i in range(5)}
+
+
+def test_line_dedup_equals_a_plain_count(spark):
+    draw = random.Random(8)
+    lines = ["", " home ", "home", "imprint", "terms", *(f"text {i}" for i in range(60))]
+    pages = [(i, draw.choice(["a", "b", "c", None]), draw.choices(lines, [8, 4, 4, 3, 2] + [1] * 60, k=draw.randint(0, 9)), "x") for i in range(80)]
+    pages += [(100 + i, p[1], p[2], "copy") for i, p in enumerate(pages[:10])] + [(200, "a", None, "null")]
+    df = spark.createDataFrame(pages, "page_id long, host string, lines array<string>, _site string")
+    got = {r.page_id: r.lines for r in line_dedup.drop_site_lines(df, "lines", "host", ratio=0.1).collect()}
+    different = {(host, tuple(dict.fromkeys(x.strip() for x in text if x.strip()))) for _, host, text, _ in pages if text is not None}
+
+    def common(line, host):
+        on = sum(line in text for site, text in different if site == host)
+        return host is not None and line and on >= 2 and on > 0.1 * sum(site == host for site, _ in different)
+
+    assert got == {i: text and [x for x in text if not common(x.strip(), host)] for i, host, text, _ in pages}
 
 
 @pytest.mark.parametrize("size", [1, 2, 3, 64, 1000])

@@ -37,10 +37,28 @@ def drop_site_lines(pages: DataFrame, lines: str, site: str, ratio: float = 0.1,
     return pages.join(common, F.col(site) == F.col(host), "left").withColumn(lines, kept).select(*pages.columns)
 
 
+# Elements of HTML that begin and end a line. Others, such as <b> and <a>, stand inside one.
+BLOCKS = ("address|article|aside|blockquote|body|br|caption|dd|details|dialog|div|dl|dt|fieldset|figcaption|figure|footer|form|"
+          "h[1-6]|head|header|hr|html|legend|li|main|menu|nav|ol|option|p|pre|section|select|summary|table|tbody|td|textarea|tfoot|th|thead|title|tr|ul")
+ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&apos;": "'", "&nbsp;": " ", "&amp;": "&"}
+
+
 def html_lines(html: Column) -> Column:
-    """The visible text of a web page as lines, broken at every tag; NULL has none."""
-    breaks = r"(?is)<(?:script|style)\b.*?</(?:script|style)\s*>|<!--.*?-->|<[^>]*>|\n"
-    return F.array_remove(F.transform(F.split(F.coalesce(html, F.lit("")), breaks), lambda x: F.trim(x)), "")
+    """The visible text of a web page as lines, broken at line ends and block elements; NULL has none.
+
+    Tags inside a line and comments go without a break, and the entities of ENTITIES are decoded.
+    """
+    def shown(line: Column) -> Column:
+        plain = F.when(F.contains(line, F.lit("<")), F.regexp_replace(line, "<[^>]*>", "")).otherwise(line)
+        decoded = plain
+        for entity, character in ENTITIES.items():
+            decoded = F.replace(decoded, F.lit(entity), F.lit(character))
+        return F.trim(F.when(F.contains(plain, F.lit("&")), decoded).otherwise(plain))
+
+    text = F.coalesce(html, F.lit(""))
+    text = F.when(F.contains(text, F.lit("<!--")), F.regexp_replace(text, "(?s)<!--.*?-->", "")).otherwise(text)
+    breaks = rf"(?is)<(?:script|style)\b.*?</(?:script|style)\s*>|</?(?:{BLOCKS})(?:[\s/][^>]*)?>|\n"
+    return F.array_remove(F.transform(F.split(text, breaks), shown), "")
 
 
 def clean_documents(docs: DataFrame, ratio: float = 0.1, least_pages: int = 2) -> DataFrame:
