@@ -31,7 +31,7 @@ SAMPLE_DOCS = 20_000
 TOXIC_WORDS = 250
 SHARED_WORDS = 300
 # Words whose distance one worker keeps.
-KEPT_WORDS = 500_000
+KEPT_WORDS = 100_000
 # Steps of the calibration curve.
 STEPS = 50
 
