@@ -48,17 +48,19 @@ def html_lines(html: Column) -> Column:
 
     Tags inside a line and comments go without a break, and the entities of ENTITIES are decoded.
     """
-    def shown(line: Column) -> Column:
-        plain = F.when(F.contains(line, F.lit("<")), F.regexp_replace(line, "<[^>]*>", "")).otherwise(line)
-        decoded = plain
+    def untagged(line: Column) -> Column:
+        return F.when(F.contains(line, F.lit("<")), F.regexp_replace(line, "<[^>]*>", "")).otherwise(line)
+
+    def decoded(line: Column) -> Column:
+        plain = line
         for entity, character in ENTITIES.items():
-            decoded = F.replace(decoded, F.lit(entity), F.lit(character))
-        return F.trim(F.when(F.contains(plain, F.lit("&")), decoded).otherwise(plain))
+            plain = F.replace(plain, F.lit(entity), F.lit(character))
+        return F.trim(F.when(F.contains(line, F.lit("&")), plain).otherwise(line))
 
     text = F.coalesce(html, F.lit(""))
     text = F.when(F.contains(text, F.lit("<!--")), F.regexp_replace(text, "(?s)<!--.*?-->", "")).otherwise(text)
     breaks = rf"(?is)<(?:script|style)\b.*?</(?:script|style)\s*>|</?(?:{BLOCKS})(?:[\s/][^>]*)?>|\n"
-    return F.array_remove(F.transform(F.split(text, breaks), shown), "")
+    return F.array_remove(F.transform(F.transform(F.split(text, breaks), untagged), decoded), "")
 
 
 def clean_documents(docs: DataFrame, ratio: float = 0.1, least_pages: int = 2) -> DataFrame:
