@@ -26,7 +26,7 @@ def drop_site_lines(pages: DataFrame, lines: str, site: str, ratio: float = 0.1,
     keys = F.transform(F.col(lines), lambda x: F.xxhash64(F.trim(x)))
     host, boiler = fresh_name(pages.columns, "_site"), fresh_name(pages.columns, "_boilerplate")
     seen = pages.select(F.col(site).alias(host), F.array_distinct(F.filter(keys, lambda k: k != F.xxhash64(F.lit("")))).alias("keys")) \
-        .where(F.col(host).isNotNull()).distinct()
+        .where(F.col(host).isNotNull()).distinct().checkpoint()  # read twice below, and small next to the pages
     totals = seen.groupBy(host).agg(F.count("*").alias("total")).where(F.col("total") >= least_pages)
     counts = seen.select(host, F.explode("keys").alias("key")).groupBy(host, "key").agg(F.count("*").alias("n")) \
         .where(F.col("n") >= least_pages)
