@@ -25,11 +25,14 @@ from tidemark.llm.texts import SPACE, table, words
 # four-letter word measurable. The level is one that finds the longest match among words with the same beginning.
 LEVEL = 15
 # Distance that ordinary words reach by chance; only what is above it counts.
-CHANCE = 0.25
-# Labelled documents to learn from, words in the toxic dictionary, and words that both dictionaries share.
+CHANCE = 0.35
+# Labelled documents to learn from, words that both dictionaries share, and words of the ordinary one alone. The toxic one
+# takes all words that pass, which the number of documents limits.
 SAMPLE_DOCS = 20_000
-TOXIC_WORDS = 250
 SHARED_WORDS = 300
+ORDINARY_WORDS = 250
+# Characters of a word that a dictionary holds. Words match as far as they begin alike, so longer ones need no more.
+LETTERS = 64
 # Words whose distance one worker keeps.
 KEPT_WORDS = 500_000
 # Steps of the calibration curve.
@@ -90,24 +93,42 @@ def add_distance(docs: DataFrame, dictionaries: dict) -> DataFrame:
     return docs.mapInArrow(run, schema)
 
 
-def fit(docs: DataFrame, labels: DataFrame, least_docs: int = 5, least_z: float = 5.0) -> dict:
+def _lower_words(text: str) -> Column:
+    return words(F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"))
+
+
+def _copy_mark(text: str) -> Column:
+    """The least hash of a text's runs of five words: near copies mostly share it, other texts hardly ever."""
+    def least(found: Column) -> Column:
+        return F.array_min(F.transform(F.sequence(F.lit(1), F.greatest(F.size(found) - 4, F.lit(1))), lambda i: F.xxhash64(F.slice(found, i, 5))))
+
+    return F.transform(F.array(_lower_words(text)), least)[0]  # the words are found once, not for each run
+
+
+def fit(docs: DataFrame, labels: DataFrame, least_docs: int = 7, least_z: float = 5.0, least_share: float = 0.5) -> dict:
     """Learn from ``docs`` that ``labels`` (``doc_id``, ``toxic``) covers.
 
     It takes at most SAMPLE_DOCS labelled rows, chosen by hash of their id. A word goes into the toxic dictionary if toxic
-    documents hold it ``least_z`` standard deviations more often than chance and at least ``least_docs`` do.
-    Without toxic labels every document gets the same low score.
+    documents hold it ``least_z`` standard deviations more often than chance, at least ``least_docs`` do, and they are
+    ``least_share`` of all documents that hold it. The share keeps out the everyday words of a language that has
+    somewhat more toxic documents than others: those are far from chance only because they are frequent.
+    Near copies of a document count once, or else every word of a text that was copied often would look telling.
+    Words count by their first LETTERS characters. Without toxic labels every document gets the same low score.
     """
     sample = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic")) \
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCS)
-    known = docs.join(F.broadcast(sample), "doc_id").select("text", "toxic")
+    each = F.array_distinct(_lower_words("text"))
+    known = docs.join(F.broadcast(sample), "doc_id").groupBy(_copy_mark("text")).agg(F.min(F.struct("doc_id", "toxic", "text")).alias("one")) \
+        .select("one.toxic", "one.text").checkpoint()
     n_toxic, n = known.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count("*")).first()
     share = min(max(n_toxic / max(n, 1), 1e-9), 1 - 1e-9)
-    each = known.select("toxic", F.explode(F.array_distinct(words(F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")))).alias("word")) \
-        .where(F.length("word") <= 64).groupBy("word").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")).where(F.col("n") >= least_docs)
+    counts = known.select("toxic", F.explode(each).alias("word")).withColumn("word", F.substring("word", 1, LETTERS)) \
+        .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")).where(F.col("n") >= least_docs)
     z = (F.col("toxic") - F.col("n") * share) / F.sqrt(F.col("n") * share * (1 - share))
-    each = each.withColumn("z", z).checkpoint()
-    toxic = [r.word for r in each.where((F.col("toxic") >= least_docs) & (F.col("z") >= least_z)).orderBy(F.desc("z"), "word").limit(TOXIC_WORDS).collect()]
-    common = [r.word for r in each.where(F.col("z") < 2).orderBy(F.desc("n"), "word").limit(SHARED_WORDS + TOXIC_WORDS).collect()]
+    telling = (F.col("toxic") >= least_docs) & (z >= least_z) & (F.col("toxic") >= least_share * F.col("n"))
+    counts = counts.select("word", "n", z.alias("z"), telling.alias("telling")).checkpoint()
+    toxic = [r.word for r in counts.where("telling").orderBy(F.desc("z"), "word").collect()]
+    common = [r.word for r in counts.where("not telling").orderBy(F.desc("n"), "word").limit(SHARED_WORDS + ORDINARY_WORDS).collect()]
     model = {"dictionaries": {"shared": common[:SHARED_WORDS], "toxic": toxic, "ordinary": common[SHARED_WORDS:] or common}}
     seen = add_distance(known, model["dictionaries"]).groupBy(F.round(F.col("distance") * STEPS).alias("step")) \
         .agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")).collect()
