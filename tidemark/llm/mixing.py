@@ -91,11 +91,12 @@ def mix(docs: DataFrame, weights: tuple = (3, 1, 2), share: float = 1.5, most: f
                                                   F.floor((F.greatest(F.col("end") - 1, F.col("begin"))) / block_words))))
 
     chosen = _slots(plan, n_slots, block_words, shard_slots, seed)
+    # There is a slot for each block of the mix. Spark sees only the few rows they unfold from, and would broadcast them.
     start = F.greatest("begin", F.col("block") * block_words)
     length = F.when(F.col("slot_words").isNotNull(), F.least("end", F.col("block") * block_words + F.col("slot_words")) - start)
     run = F.struct("shard", F.col("place"), "reading", (start - F.col("begin")).alias("first"), length.alias("words"))
     key = ["source_no", "bucket", "row", "doc_id", "source", "text_hash", "size", "source_size", "target"]
-    return pieces.join(chosen, ["source_no", "block"], "left").groupBy(*key) \
+    return pieces.join(chosen.hint("merge"), ["source_no", "block"], "left").groupBy(*key) \
         .agg(F.sort_array(F.collect_list(F.when(length > 0, run))).alias("runs")) \
         .withColumn("taken", F.aggregate("runs", F.lit(0).cast("long"), lambda a, r: a + r["words"])) \
         .drop("source_no", "bucket", "row")
@@ -106,7 +107,7 @@ def _slots(plan: DataFrame, n_slots: int, block_words: int, shard_slots: int, se
     earlier = F.coalesce(F.sum("slots").over(Window.orderBy("source_no").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     s = plan.withColumn("earlier", earlier).where("slots > 0") \
         .withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("slots") - 1) / UNFOLD)))) \
-        .repartition("source_no", "chunk") \
+        .repartition(n_slots // UNFOLD + 1, "source_no", "chunk") \
         .withColumn("slot", F.explode(F.sequence(F.col("chunk") * UNFOLD, F.least((F.col("chunk") + 1) * UNFOLD, "slots") - 1)))
     # Whole blocks of the first reading come first, then those of the second; what is left at the end stays last.
     once, full = F.floor(F.col("source_size") / block_words), F.floor(2 * F.col("source_size") / block_words)
