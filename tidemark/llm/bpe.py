@@ -158,6 +158,7 @@ def in_parts(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = B
         for a, b in zip(cuts, cuts[1:]):
             if b > a:
                 yield batch.slice(a, b - a)
+        pa.default_memory_pool().release_unused()  # idle workers stay beside those of later stages
 
 
 def encode_documents(docs: DataFrame, tokenizer: str, ids: bool = True, decoded: bool = True) -> DataFrame:
