@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tidemark.llm import alignment, byte_bpe
+from tidemark.llm import alignment, bpe, byte_bpe
 from tidemark.session import fresh_state_dir
 
 # Made-up strings of what a cut could break: endings, marks, wide and zero characters, special tokens, odd spaces.
@@ -55,6 +55,21 @@ def test_json_ranks_equal_the_rank_file():
     assert byte_bpe.read_json_ranks(in_folder("byte_bpe_50k.json")) == byte_bpe.read_ranks(in_folder("byte_bpe_50k.tiktoken"))
 
 
+def test_a_shared_passage_is_encoded_once(monkeypatch):
+    enc, new = bpe.Encoder(in_folder("word_bpe_49k.json")), []
+    encode = enc._encode_chunks
+    monkeypatch.setattr(enc, "_encode_chunks", lambda chunks: new.extend(chunks) or encode(chunks))
+    draw = random.Random(5)
+    passage = " ".join("".join(draw.choices("abcdefgh", k=draw.randint(1, 9))) for _ in range(5000))
+    texts = [passage, f"Another start, {passage} and another end"]
+    for text in texts:
+        new.clear()
+        ids, _ = enc.encode(pa.array([text]))
+        assert ids.tolist() == enc.tokenizer.encode(text, add_special_tokens=False).ids
+    # Only the chunks at both ends of the passage differ from those of the first text.
+    assert 0 < sum(map(len, new)) < len(passage) / 5
+
+
 def test_encoded_documents(spark, texts):
     ranks = in_folder("byte_bpe_multi_50k.tiktoken")
     got = sorted(byte_bpe.encode_bytes(texts(ODD), ranks).collect())
