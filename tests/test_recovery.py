@@ -1,6 +1,8 @@
 """Crash and rerun behaviour of the delivery protocol (ledger, then sink, then commit)."""
 
 import datetime as dt
+import glob
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -55,3 +57,25 @@ def test_rewriting_a_window_replaces_its_rows(spark, scratch):
     out = spark.read.parquet(path)
     assert out.count() == 9
     assert out.select("day").distinct().count() == 1
+
+
+def test_files_do_not_grow_with_tables_and_windows(spark, scratch):
+    rows = [(f"t{i % 50}", "g", i // 50, i // 50, "v") for i in range(1000)]
+    msgs = spark.createDataFrame(rows, "table_name string, group_name string, offset long, window_id long, values string").coalesce(1)
+    files = lambda path: len([f for f in glob.glob(f"{path}/**/*.parquet", recursive=True) if os.path.isfile(f)])
+    write_window_files(msgs, GRID, f"{scratch}/files")
+    assert files(f"{scratch}/files") == 50  # one for each table and day
+    batch_file_sink(f"{scratch}/sink", GRID)(msgs, 0)
+    assert files(f"{scratch}/sink") == 1
+    store = ProgressStore(spark, f"{scratch}/progress")
+    store.append_commits(msgs.groupBy("table_name", "group_name").agg(F.max("offset").alias("committed_offset")))
+    assert store.commits().count() == 50 and files(store.root) < 10
+
+
+def test_progress_in_one_folder_for_each_table_is_still_read(spark, scratch):
+    older = spark.createDataFrame([("a", "g", 0, -1, 7), ("b", "g", 0, -1, 9)],
+                                  "table_name string, group_name string, commit_seq long, batch_start_offset long, committed_offset long")
+    older.withColumn("committed_at", F.current_timestamp()).write.partitionBy("group_name", "table_name").parquet(f"{scratch}/commits")
+    store = ProgressStore(spark, scratch)
+    store.append_commits(spark.createDataFrame([("a", "g", 8)], "table_name string, group_name string, committed_offset long"))
+    assert sorted(map(tuple, store.commits().select("table_name", "commit_seq", "committed_offset").collect())) == [("a", 0, 7), ("a", 1, 8), ("b", 0, 9)]

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.grid import WindowGrid, floor_div
+from tidemark.session import path_exists
 
 
 def chunk(messages: DataFrame, rows_per_chunk: int, start: int = -1) -> DataFrame:
@@ -64,16 +65,21 @@ def merge_first_wins(held: DataFrame, replayed: DataFrame, key: list[str]) -> Da
 
 
 def write_window_files(messages: DataFrame, grid: WindowGrid, path: str) -> None:
-    """Write messages to a folder partitioned by table and day, one sub-folder per window.
+    """Write messages to a folder partitioned by table and day.
 
-    Dynamic partition overwrite replaces exactly the windows being written, so rewriting a window
-    (a retry, a replay) replaces its rows instead of adding copies. The messages keep their
+    Rewriting a window (a retry, a replay) replaces its rows instead of adding copies: the days being written are
+    overwritten, together with what the folder already holds for their other windows. The messages keep their
     partitioning: numbered messages are range-partitioned in offset order, so each task writes a
-    few contiguous windows and a hot window is spread over several tasks instead of one.
+    few contiguous days and a hot day is spread over several tasks instead of one.
     """
     out = messages.withColumn("day", grid.window_day_col(F.col("window_id")))
+    if path_exists(messages.sparkSession, path):
+        written = out.select("table_name", "day", "window_id").distinct().persist()
+        held = messages.sparkSession.read.schema(out.schema).parquet(path).select(*out.columns)
+        out = out.unionByName(held.join(written.select("table_name", "day").distinct(), ["table_name", "day"], "left_semi")
+                              .join(written, ["table_name", "window_id"], "left_anti"))
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("table_name", "day", "window_id").parquet(path))
+     .partitionBy("table_name", "day").parquet(path))
 
 
 def reconcile(delivered: DataFrame, expected: DataFrame) -> DataFrame:
