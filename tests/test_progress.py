@@ -149,6 +149,14 @@ def test_ordered_delivery_positions_follow_table_then_offset(spark):
     assert global_positions(msgs, single_writer=True).rdd.getNumPartitions() == 1
 
 
+def test_numbered_messages_are_delivered_in_order_without_another_shuffle(spark, sf_small):
+    from tidemark.plans.fleet import ordered_delivery
+    out = ordered_delivery(spark, sf_small)
+    rows = out.select("position", "table_name", "offset").collect()
+    assert [r[0] for r in rows] == list(range(len(rows))) and rows == sorted(rows, key=lambda r: (r[1], r[2]))
+    assert "rangepartitioning(position" not in out._jdf.queryExecution().toString()
+
+
 def test_lookup_and_explosion_across_bucket_and_chunk_edges(spark):
     from tidemark.operators.intervals import explode_range, lookup_offsets
     recs = ledger_of(spark, [(0, -1, 9), (1, 9, 9), (2, 9, 23), (3, 23, 24)])

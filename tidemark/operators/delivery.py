@@ -40,22 +40,25 @@ def write_topic(records: DataFrame, bootstrap_servers: str, topic: str | None =
     w.save()
 
 
-def global_positions(messages: DataFrame, single_writer: bool = False) -> DataFrame:
+def global_positions(messages: DataFrame, single_writer: bool = False, in_order: bool = False) -> DataFrame:
     """Rank every message from 0 over all tables, ordered by table then offset.
 
     Offsets are dense from 0 per table, so a message's position is the number of messages in the
     tables before it plus its offset: a running sum over the per-table counts (one row per table),
     with no sort of the messages themselves. The result is range-partitioned by position, so
     partitions are ordered and each is sorted; ``single_writer`` instead delivers the whole stream
-    through one task, for a sink that needs one totally ordered writer.
+    through one task, for a sink that needs one totally ordered writer. Numbered messages of one consumer group lie in
+    this order already; with ``in_order`` they stay where they are and aren't shuffled again.
     """
     sizes = messages.groupBy("table_name").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("table_name").rowsBetween(Window.unboundedPreceding, -1)
     bases = sizes.withColumn("_base", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    out = messages.join(bases, "table_name")
+    out = messages.join(F.broadcast(bases) if in_order else bases, "table_name")
     out = out.withColumn("position", (F.col("_base") + F.col("offset")).cast("long")).drop("_base")
     if single_writer:
         return out.repartition(1).sortWithinPartitions("position")
+    if in_order:
+        return out
     return out.repartitionByRange("position").sortWithinPartitions("position")
 
 
