@@ -42,6 +42,8 @@ def test_second_ledger_merge_builds_on_the_first(spark, sf_small, scratch):
     rows = sorted(map(tuple, first.collect()))
     assert sorted(map(tuple, recovery.ledger_upsert(spark, sf_small, scratch).collect())) == rows
     assert spark.read.parquet(f"{scratch}/ledger_versions").count() == 2
+    # A version is a few files ordered by table, not folders for each table and group.
+    assert not any("=" in path for path in spark.read.parquet(spark.read.parquet(f"{scratch}/ledger_versions").first()["path"]).inputFiles())
 
 
 def test_groups_commit_what_was_delivered(spark, sf_small, scratch):
