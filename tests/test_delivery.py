@@ -13,7 +13,7 @@ from tidemark.functions.grid import WindowGrid
 from tidemark.operators import progress as prog
 from tidemark.plans import jobs_config, recovery
 from tidemark.plans.delivery_sql import job_messages
-from tidemark.plans.options import job_configs
+from tidemark.plans.options import JobConfig, job_configs
 from tidemark.plans.regrid import change_grid, continue_on_grid
 from tidemark.plans.state import ProgressStore
 from tidemark.sources.tables import Source
@@ -109,6 +109,31 @@ def test_failing_job_does_not_stop_the_others(spark, sf_small, scratch):
         assert ok, message
 
 
+def test_jobs_over_one_table_encode_its_rows_once(spark, scratch):
+    # Made-up rows, many at the same time and on window bounds, so that windows overlap and lie across partitions.
+    rows = [(i, at(1 + i % 5, i % 4 * 15), f"t{i % 2}") for i in range(400)]
+    reads = spark.sparkContext.accumulator(0)
+    seen = F.udf(lambda i: reads.add(1) or i, "long").asNondeterministic()
+    table = spark.createDataFrame(rows, "id long, at timestamp, name string").withColumn("seen", seen("id"))
+    grids = {"long": WindowGrid.of("2026-10-01", 7200, 1800), "short": WindowGrid.of("2026-10-01", 900, 900), "gaps": WindowGrid.of("2026-10-01", 600, 3600, bounds="half_open")}
+    jobs = {n: JobConfig(n, "made-up", "g", "at", ("id",), grid, "topic", 100) for n, grid in grids.items()}
+    counted = []
+    for names in (["long"], list(jobs)):
+        root, before = f"{scratch}/{len(names)}", reads.value
+        source = Source(table, "at", ("id",), F.col("name"))
+        assert jobs_config.run_jobs(spark, {n: jobs[n] for n in names}, lambda job: source, at(12), root) == dict.fromkeys(names)
+        counted.append(reads.value - before)
+    assert counted[1] == counted[0] > 0
+    for name, grid in grids.items():
+        want, micros = [], 1_000_000
+        for t in ("t0", "t1"):
+            held = sorted((k, when, i) for i, when, of in rows if of == t for k in range(grid.due_windows(at(12)))
+                          if grid.window_start_us(k) <= when.timestamp() * micros <= grid.window_end_us(k) - (grid.bounds == "half_open"))
+            want += [(t, offset, k, i) for offset, (k, _, i) in enumerate(held)]
+        got = spark.read.parquet(f"{scratch}/3/topics/topic/job_name={name}").select("table_name", "offset", "window_id", F.get_json_object("values", "$.id").cast("long"))
+        assert sorted(tuple(r) for r in got.collect()) == want
+
+
 def test_replica_ignores_order_and_repeats(spark, scratch):
     from pyspark.sql.types import StructType
 
