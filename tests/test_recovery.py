@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.grid import WindowGrid
 from tidemark.operators.delivery import write_window_files
+from tidemark.plans.fleet import replay_verification
 from tidemark.plans.state import ProgressStore
 from tidemark.streaming.jobs import parquet_reader
 from tidemark.streaming.pipeline import StreamExport, batch_file_sink
@@ -79,3 +80,10 @@ def test_progress_in_one_folder_for_each_table_is_still_read(spark, scratch):
     store = ProgressStore(spark, scratch)
     store.append_commits(spark.createDataFrame([("a", "g", 8)], "table_name string, group_name string, committed_offset long"))
     assert sorted(map(tuple, store.commits().select("table_name", "commit_seq", "committed_offset").collect())) == [("a", 0, 7), ("a", 1, 8), ("b", 0, 9)]
+
+
+def test_replay_is_compared_by_digests_not_payloads(spark, sf_small):
+    found = replay_verification(spark, sf_small)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("unhex(sha2(") == 2
+    assert found.where("equal").count() == found.count() > 0
