@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
@@ -142,3 +143,25 @@ def test_unwanted_windows_go_before_encoding(spark, scratch):
     assert sorted(r["offset"] for r in again.messages.collect()) == [7, 8]
     plan = again.messages._jdf.queryExecution().optimizedPlan().toString()
     assert 0 < plan.index("StructsToJson") < plan.index("LeftSemi")  # a plan shows the last step first
+
+
+def test_rows_are_encoded_once_after_the_shuffle(spark, scratch):
+    edge_rows(spark).write.parquet(f"{scratch}/rows")
+    run = run_edges(spark, spark.read.parquet(f"{scratch}/rows"))
+    plan = run.numbered.rows._jdf.queryExecution().optimizedPlan().toString()
+    # A plan shows the last step first.
+    after, _, before = plan.split("Initial Plan")[-1].partition("Exchange rangepartitioning")
+    assert "StructsToJson" in after and "FileScan" in before and "StructsToJson" not in before.partition("\n")[2]
+
+
+@pytest.mark.parametrize("share", [0.9, 0.001])
+def test_rows_equal_in_time_and_key_are_ordered_by_payload(spark, scratch, monkeypatch, share):
+    # Made-up table: a third of the rows have one time and key, and differ in a column that isn't a key.
+    monkeypatch.setattr("tidemark.operators.offsets.SPLIT_SHARE", share)
+    rows = spark.range(3000).select(F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id") + 10).alias("id"), F.lit(S).alias("ts"),
+                                    F.lpad((F.col("id") * 7919 % 3000).cast("string"), 4, "0").alias("note"))
+    rows.write.parquet(f"{scratch}/rows")
+    got = run_edges(spark, spark.read.parquet(f"{scratch}/rows")).messages.orderBy("offset").collect()
+    same = [r["values"] for r in got if '"id":7,' in r["values"]]
+    assert [r["offset"] for r in got] == list(range(3000)) and len(same) == 1000 and same == sorted(same)
+    assert got[0]["values"] == same[0] and got[999]["values"] == same[-1]

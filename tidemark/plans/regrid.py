@@ -12,12 +12,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.encode import json_of
 from tidemark.functions.grid import MICROS, WindowGrid, floor_div, from_micros, micros_of, to_micros
 from tidemark.operators.ledger import KEY, build_ledger, window_ranges
 from tidemark.operators.offsets import ROW, number_messages
 from tidemark.operators.windows import time_filter
-from tidemark.plans.extract import MESSAGE_COLUMNS
+from tidemark.plans.extract import MESSAGE_COLUMNS, payload_for
 from tidemark.plans.state import ProgressStore
 from tidemark.sources.tables import Source, row_number
 
@@ -51,16 +50,17 @@ def continue_on_grid(store: ProgressStore, source: Source, group_name: str, grid
     if lo is None:
         return
     rows = time_filter(source.rows, source.time_col, from_micros(lo), from_micros(hi))
+    name, value = payload_for(grid, source.payload())
     named = rows.select(source.name_col().alias("table_name"), F.col(f"`{source.time_col}`").alias("_ts"),
                         *[F.col(f"`{k}`").alias(f"_key{i}") for i, k in enumerate(source.key_cols)],
-                        row_number(rows).alias(ROW), json_of(source.payload()).alias("values"))
+                        row_number(rows).alias(ROW), value.alias(name))
     # Times count from each table's origin, so that one formula serves all tables.
     since = micros_of(F.col("_ts"), source.rows.schema[source.time_col].dataType) - F.col("origin_us")
     k_lo, k_hi = WindowGrid(0, grid.size_s, grid.jump_s, grid.delay_s, grid.bounds).covering_windows(
         since, F.col("first_window") - F.col("origin_window"), F.col("last_window") - F.col("origin_window"))
     msgs = (named.join(plan, "table_name").withColumns({"_lo": k_lo, "_hi": k_hi}).where("_lo <= _hi")
             .withColumn("_k", F.explode(F.sequence("_lo", "_hi"))).withColumn("window_id", F.col("origin_window") + F.col("_k"))
-            .select(*KEY, "window_id", "_ts", *[f"_key{i}" for i in range(len(source.key_cols))], ROW, "values"))
+            .select(*KEY, "window_id", "_ts", *[f"_key{i}" for i in range(len(source.key_cols))], ROW, name))
     numbered = number_messages(msgs, [*KEY, "window_id"], ["_ts", *[f"_key{i}" for i in range(len(source.key_cols))], "values"])
     start = F.col("origin_us") + (F.col("window_id") - F.col("origin_window")) * grid.jump_s * MICROS
     records = (build_ledger(window_ranges(plan), numbered.window_counts(), grid).join(plan.select(*KEY, "origin_us", "origin_window"), KEY)
