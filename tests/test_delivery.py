@@ -153,6 +153,16 @@ def test_replica_ignores_order_and_repeats(spark, scratch):
         assert {(r["table_name"], str(r["id"])): (r["offset"], r["note"]) for r in copy.rows().collect()} == {k: v[1] for k, v in want.items()}
 
 
+def test_replica_shuffles_its_rows_once_and_hot_keys_hardly(spark, scratch):
+    copy = Replica(spark, scratch, spark.createDataFrame([], "id long, at timestamp").schema, "id", "at")
+    rows = spark.range(0, 4000, 1, 1).selectExpr("'t' AS table_name", "id AS offset", "if(id % 2 = 0, 0, id) AS id", "timestamp_seconds(id) AS at",
+                                                 "cast(id % 2 as int) AS bucket")
+    plan = copy._latest(rows)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "hashpartitioning(bucket" in plan
+    left = rows.mapInArrow(copy._drop_older, rows.schema)
+    assert left.count() == 2001 and left.where("id = 0").first()["offset"] == 3998
+
+
 def test_seen_offsets_stay_a_few_ranges():
     draw, seen, sizes = np.random.default_rng(3), set(), []
     first = last = np.zeros(0, np.int64)
